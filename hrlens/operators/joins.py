@@ -1,0 +1,75 @@
+"""Join operators with explicit size checks and skew handling.
+
+* ``lookup_join`` broadcasts the lookup side only after proving it has at most
+  ``max_broadcast_rows`` rows (a bounded ``limit`` count, which stops reading
+  once the bound is passed). Beyond the bound it falls back to a salted
+  shuffle join: the fact side is spread over ``salt_buckets`` sub-keys so a
+  single hot key (one requisition holding a tenth of all applications) is
+  split over many tasks instead of landing in one.
+* ``bounded_values`` collects the distinct values of a column only after
+  proving there are few of them, e.g. to build a month x region grid.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are broadcast; dimensions have tens to
+# thousands of rows, so they always qualify, while fact-sized lookups never do.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_SALT_BUCKETS = 32
+SALT_COLUMN = "__salt"
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_values(df: DataFrame, column: str, max_values: int = 10_000) -> list:
+    """Distinct values of ``column``; raises if there are more than ``max_values``."""
+    rows = df.select(column).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError(f"{column} has more than {max_values} distinct values")
+    return [r[0] for r in rows]
+
+
+def _as_list(on) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def salted_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str] | str,
+    how: str = "inner",
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Equi-join that spreads every key of ``fact`` over ``salt_buckets`` tasks.
+
+    Each fact row gets a salt from a hash of its own columns; the lookup side
+    is replicated once per salt value. Every fact row still meets every lookup
+    row of its key exactly once, so inner, left, semi and anti joins keep their
+    meaning.
+    """
+    keys = _as_list(on)
+    salted_fact = fact.withColumn(SALT_COLUMN, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets)))
+    salted_lookup = lookup.withColumn(SALT_COLUMN, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_fact.join(salted_lookup, keys + [SALT_COLUMN], how).drop(SALT_COLUMN)
+
+
+def lookup_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str] | str,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Joins a fact to a lookup table: broadcast when provably small, else salted."""
+    if has_at_most(lookup, max_broadcast_rows):
+        return fact.join(F.broadcast(lookup), _as_list(on), how)
+    return salted_join(fact, lookup, on, how, salt_buckets)
