@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
+from hrlens.plans import checks as K
 from hrlens.plans import recruiting as R
 from hrlens.plans import workforce as W
 from hrlens.plans.clean import CleanTables
@@ -93,4 +93,100 @@ def open_requisition_priority(spark: SparkSession, folder: str) -> DataFrame:
     return R.open_requisition_priority(tables(spark, folder))
 
 
+# Validation
+
+
+def key_uniqueness_report(spark: SparkSession, folder: str) -> DataFrame:
+    return K.key_uniqueness_report(tables(spark, folder))
+
+
+def null_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return K.null_key_report(tables(spark, folder))
+
+
+def blank_dimension_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return K.blank_dimension_labels(tables(spark, folder))
+
+
+def domain_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return K.domain_violation_rows(tables(spark, folder))
+
+
+def label_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    return K.label_frequency_report(tables(spark, folder))
+
+
+def chronology_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return K.chronology_rule_counts(tables(spark, folder))
+
+
+def event_termination_type_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return K.event_termination_type_by_type(tables(spark, folder))
+
+
+def unrecognised_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return K.unrecognised_event_rows(tables(spark, folder))
+
+
+def snapshot_measure_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return K.snapshot_measure_profile(tables(spark, folder))
+
+
+def requisition_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return K.requisition_fill_profile(tables(spark, folder))
+
+
+def foreign_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return K.foreign_key_coverage(tables(spark, folder))
+
+
+def hire_stage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return K.hire_stage_reconciliation(tables(spark, folder))
+
+
+def applications_by_requisition_status(spark: SparkSession, folder: str) -> DataFrame:
+    return K.applications_by_requisition_status(tables(spark, folder))
+
+
+def orphan_application_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return K.orphan_application_sample(tables(spark, folder))
+
+
+def orphan_stage_event_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return K.orphan_stage_event_sample(tables(spark, folder))
+
+
+def unknown_stage_event_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return K.unknown_stage_event_sample(tables(spark, folder))
+
+
+def active_headcount_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return K.active_headcount_by_month(tables(spark, folder))
+
+
+def event_counts_by_month_type(spark: SparkSession, folder: str) -> DataFrame:
+    return K.event_counts_by_month_type(tables(spark, folder))
+
+
+def requisitions_opened_closed_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return K.requisitions_opened_closed_by_month(tables(spark, folder))
+
+
+def stage_events_by_month_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return K.stage_events_by_month_stage(tables(spark, folder))
+
+
+def application_outcome_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return K.application_outcome_profile(tables(spark, folder))
+
+
+def unmapped_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    return K.unmapped_value_report(tables(spark, folder))
+
+
+def duplicate_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return K.duplicate_extract_rows(tables(spark, folder))
+
 
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return K.raw_column_profile(tables(spark, folder))

@@ -98,7 +98,9 @@ def clean_employee_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_employee_events(raw: DataFrame) -> DataFrame:
+def clean_employee_events(raw: DataFrame, keep: dict | None = None) -> DataFrame:
+    """Clean employee events; ``keep`` maps raw columns to carry along unchanged to their output names."""
+    extra = [F.col(src).alias(dst) for src, dst in (keep or {}).items()]
     parsed = raw.select(
         trimmed(F.col("event_id")).alias("event_id"),
         trimmed(F.col("employee_id")).alias("employee_id"),
@@ -110,6 +112,7 @@ def clean_employee_events(raw: DataFrame) -> DataFrame:
         _int_key(raw, "to_job_id").alias("to_job_id"),
         _termination_type(F.col("termination_type")).alias("termination_type_clean"),
         blank_to_null(F.col("termination_reason")).alias("termination_reason"),
+        *extra,
     )
     return parsed.select(
         "event_id",
@@ -123,6 +126,7 @@ def clean_employee_events(raw: DataFrame) -> DataFrame:
         "to_job_id",
         "termination_type_clean",
         "termination_reason",
+        *(keep or {}).values(),
     )
 
 
