@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.plans import checks as K
+from hrlens.plans import insights as I
+from hrlens.plans import people as P
 from hrlens.plans import recruiting as R
+from hrlens.plans import talent as T
 from hrlens.plans import workforce as W
 from hrlens.plans.clean import CleanTables
 from hrlens.sources.extracts import read_extract
@@ -190,3 +193,106 @@ def duplicate_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return K.raw_column_profile(tables(spark, folder))
+
+
+# Analyses
+
+
+def period_workforce_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return I.period_workforce_summary(W.workforce_monthly_region(tables(spark, folder)))
+
+
+def exit_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    return I.exit_contributors(W.attrition_drivers_region(tables(spark, folder)))
+
+
+def source_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return I.source_ranking(R.source_quality_region(tables(spark, folder)))
+
+
+def funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    return I.funnel_dropoff(tables(spark, folder))
+
+
+def hiring_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    return I.hiring_pressure(R.open_requisition_priority(tables(spark, folder)))
+
+
+def hire_definition_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    return I.hire_definition_alignment(tables(spark, folder))
+
+
+def rolling_attrition_12m(spark: SparkSession, folder: str) -> DataFrame:
+    return I.rolling_attrition_12m(W.workforce_monthly_region(tables(spark, folder)))
+
+
+def internal_mobility_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return P.internal_mobility_flows(tables(spark, folder))
+
+
+def promotion_level_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return P.promotion_level_moves(tables(spark, folder))
+
+
+def manager_span_of_control(spark: SparkSession, folder: str) -> DataFrame:
+    return P.manager_span_of_control(tables(spark, folder))
+
+
+def employee_assignment_history(spark: SparkSession, folder: str) -> DataFrame:
+    return P.employee_assignment_history(tables(spark, folder))
+
+
+def events_without_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return P.events_without_snapshot(tables(spark, folder))
+
+
+def snapshot_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return P.snapshot_month_gaps(tables(spark, folder))
+
+
+def current_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return P.current_roster(tables(spark, folder))
+
+
+def dimension_review_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return P.dimension_review_listing(tables(spark, folder))
+
+
+def hire_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return P.hire_cohort_retention(tables(spark, folder))
+
+
+def approx_salary_quantiles_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_salary_quantiles_by_level(tables(spark, folder))
+
+
+def funnel_reach_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return T.funnel_reach_by_source(tables(spark, folder))
+
+
+def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return T.stage_durations(tables(spark, folder))
+
+
+def top_requisitions_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return T.top_requisitions_by_volume(tables(spark, folder))
+
+
+def recruiter_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return T.recruiter_workload(tables(spark, folder))
+
+
+def repeat_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    return T.repeat_applicants(tables(spark, folder))
+
+
+def offer_acceptance_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return T.offer_acceptance_by_department(tables(spark, folder))
+
+
+def approx_time_to_fill_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return T.approx_time_to_fill_quantiles(tables(spark, folder))
+
+
+def approx_distinct_candidates_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return T.approx_distinct_candidates_by_source(tables(spark, folder))
