@@ -9,16 +9,24 @@ ageing date 2025-12-31.
 
 from __future__ import annotations
 
+import datetime
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.plans import checks as K
 from hrlens.plans import insights as I
+from hrlens.plans import org as O
 from hrlens.plans import people as P
+from hrlens.plans import pipeline as PL
 from hrlens.plans import recruiting as R
 from hrlens.plans import talent as T
 from hrlens.plans import workforce as W
 from hrlens.plans.clean import CleanTables
+from hrlens.session import warehouse_dir
 from hrlens.sources.extracts import read_extract
+from hrlens.sources.store import TableStore
 
 
 def tables(spark: SparkSession, folder: str) -> CleanTables:
@@ -296,3 +304,56 @@ def approx_time_to_fill_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_distinct_candidates_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return T.approx_distinct_candidates_by_source(tables(spark, folder))
+
+
+# Reporting structure
+
+
+def reporting_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return O.reporting_chain_depth(tables(spark, folder))
+
+
+def org_subtree_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    return O.org_subtree_headcount(tables(spark, folder))
+
+
+# Stored pipeline stages. Tables go under the session's warehouse folder
+# (``spark.hrlens.warehouse``, else inside ``spark.checkpoint.dir``), in a
+# sub-folder per input folder so different extract sets never mix.
+
+
+def _store(spark: SparkSession, folder: str) -> TableStore:
+    token = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return TableStore(spark, f"{warehouse_dir(spark).rstrip('/')}/{token}")
+
+
+def _raw_reader(spark: SparkSession, folder: str):
+    return lambda name: read_extract(spark, folder, name)
+
+
+def load_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.load_raw_extracts(spark, _raw_reader(spark, folder), _store(spark, folder))
+
+
+def build_clean_layer(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.build_clean_layer(spark, _raw_reader(spark, folder), _store(spark, folder))
+
+
+def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.run_quality_suite(spark, tables(spark, folder), _store(spark, folder))
+
+
+def publish_dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.publish_dashboard_datasets(spark, tables(spark, folder), _store(spark, folder))
+
+
+def refresh_hr_reporting(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.refresh_hr_reporting(spark, _raw_reader(spark, folder), _store(spark, folder))
+
+
+LOAD_MONTH = datetime.date(2025, 12, 1)
+
+
+def load_snapshot_month(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{_store(spark, folder).root}/{PL.MONTHLY_SNAPSHOT_TABLE}"
+    return PL.load_snapshot_month(spark, _raw_reader(spark, folder), path, LOAD_MONTH)

@@ -1,12 +1,12 @@
 """Stored tables that are replaced whole.
 
 Each write of a table goes to a fresh version folder
-``<root>/<name>/v=<timestamp>-<token>``. Spark's output committer writes the
-``_SUCCESS`` marker only after every task has committed, so a version without
-the marker is an interrupted write and is never read. Readers take the latest
-committed version, which makes a replacement atomic from their point of view:
-they see the previous table or the new one, never a mix, and a rerun after a
-stop simply commits a newer version.
+``<root>/<name>/data/<version>``. Once Spark has committed every task of
+that write, a one-row record naming the version is appended to
+``<root>/<name>/commits``. Readers take the latest version listed there, so a
+replacement is atomic from their point of view: they see the previous table
+or the new one, never a mix, and an interrupted write is never listed. A
+rerun after a stop simply commits a newer version.
 
 Older versions are left in place for the table owner's retention policy; the
 library never deletes data it did not create in the same run.
@@ -17,11 +17,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v="
-SUCCESS_MARKER = "_SUCCESS"
+DATA_FOLDER = "data"
+COMMIT_FOLDER = "commits"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -29,8 +30,9 @@ def _join(root: str, *parts: str) -> str:
 
 
 def new_version() -> str:
+    """A version name that sorts by creation time."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -43,21 +45,14 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return _join(self.root, name)
 
-    def committed_versions(self, name: str) -> list[str]:
-        """Committed version folders of a table, oldest first."""
-        pattern = _join(self.table_path(name), f"{VERSION_PREFIX}*", SUCCESS_MARKER)
+    def latest_version(self, name: str) -> str | None:
         try:
-            markers = self.spark.read.format("binaryFile").load(pattern).select("path")
-        except Exception as exc:  # no committed version yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+            commits = self.spark.read.parquet(_join(self.table_path(name), COMMIT_FOLDER))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
             raise
-        folders = markers.select(F.regexp_extract("path", r"(v=[^/]+)/_SUCCESS$", 1).alias("v"))
-        return sorted(r.v for r in folders.collect() if r.v)
-
-    def latest_version(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return versions[-1] if versions else None
+        return commits.agg(F.max("version")).first()[0]
 
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
@@ -67,19 +62,23 @@ class TableStore:
 
         The count is observed while writing, so the data is computed once.
         """
-        observation = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
+        version = new_version()
+        observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(_join(self.table_path(name), new_version()))
-        return int(observation.get["rows"])
+        writer.parquet(_join(self.table_path(name), DATA_FOLDER, version))
+        rows = int(observation.get["rows"])
+        record = self.spark.createDataFrame([(version, rows)], "version string, rows bigint")
+        record.coalesce(1).write.mode("append").parquet(_join(self.table_path(name), COMMIT_FOLDER))
+        return rows
 
     def read(self, name: str) -> DataFrame:
         version = self.latest_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(_join(self.table_path(name), version))
+        return self.spark.read.parquet(_join(self.table_path(name), DATA_FOLDER, version))
 
 
 class PartitionedTable:
