@@ -25,7 +25,8 @@ from hrlens.plans import talent as T
 from hrlens.plans import workforce as W
 from hrlens.plans.clean import CleanTables
 from hrlens.session import warehouse_dir
-from hrlens.sources.extracts import read_extract
+from hrlens.streaming import feeds as S
+from hrlens.sources.extracts import APPLICATIONS, EMPLOYEE_EVENTS, STAGE_EVENTS, read_extract
 from hrlens.sources.store import TableStore
 
 
@@ -357,3 +358,38 @@ LOAD_MONTH = datetime.date(2025, 12, 1)
 def load_snapshot_month(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{_store(spark, folder).root}/{PL.MONTHLY_SNAPSHOT_TABLE}"
     return PL.load_snapshot_month(spark, _raw_reader(spark, folder), path, LOAD_MONTH)
+
+
+# Streams. Each keeps its checkpoint and result under the stored-table folder,
+# so running the job again resumes from where the previous run stopped.
+
+
+def _stream_root(spark: SparkSession, folder: str, job: str) -> tuple[TableStore, str]:
+    store = _store(spark, folder)
+    return store, f"{store.root}/streams/{job}"
+
+
+def stream_stage_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    store, root = _stream_root(spark, folder, "stage_event_dedup")
+    feed = S.read_feed(spark, folder, STAGE_EVENTS)
+    return S.stream_stage_event_dedup(feed, f"{root}/table", f"{root}/null_ids", f"{root}/checkpoint")
+
+
+def stream_employee_movements(spark: SparkSession, folder: str) -> DataFrame:
+    store, root = _stream_root(spark, folder, "employee_movements")
+    feed = S.read_feed(spark, folder, EMPLOYEE_EVENTS)
+    return S.stream_employee_movements(feed, store, "streams/employee_movements/result", f"{root}/checkpoint")
+
+
+def stream_application_intake(spark: SparkSession, folder: str) -> DataFrame:
+    store, root = _stream_root(spark, folder, "application_intake")
+    feed = S.read_feed(spark, folder, APPLICATIONS)
+    return S.stream_application_intake(feed, store, "streams/application_intake/result", f"{root}/checkpoint")
+
+
+def stream_funnel_stage_reach(spark: SparkSession, folder: str) -> DataFrame:
+    store, root = _stream_root(spark, folder, "funnel_stage_reach")
+    feed = S.read_feed(spark, folder, STAGE_EVENTS)
+    return S.stream_funnel_stage_reach(
+        feed, tables(spark, folder), store, "streams/funnel_stage_reach/result", f"{root}/checkpoint"
+    )
