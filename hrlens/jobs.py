@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.plans import checks as K
 from hrlens.plans import insights as I
+from hrlens.plans import models as M
 from hrlens.plans import org as O
 from hrlens.plans import people as P
 from hrlens.plans import pipeline as PL
@@ -393,3 +394,22 @@ def stream_funnel_stage_reach(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_funnel_stage_reach(
         feed, tables(spark, folder), store, "streams/funnel_stage_reach/result", f"{root}/checkpoint"
     )
+
+
+# Models
+
+
+def attrition_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.attrition_risk_model(tables(spark, folder))
+
+
+def time_to_fill_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.time_to_fill_model(tables(spark, folder))
+
+
+def offer_acceptance_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.offer_acceptance_model(tables(spark, folder))
+
+
+def headcount_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return M.headcount_forecast(tables(spark, folder))
