@@ -388,69 +388,64 @@ def duplicate_extract_rows(t: CleanTables) -> DataFrame:
 
 # Columns whose approximate distinct count is below this are counted exactly.
 EXACT_DISTINCT_BELOW = 1_000
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++);
+# 2% keeps the 5% error allowance at 2.5 standard deviations.
+DISTINCT_RSD = 0.02
+
+PROFILE_SCHEMA = (
+    "table_name string, column_name string, rows bigint, null_rows bigint, "
+    "blank_rows bigint, max_length int, approx_distinct bigint"
+)
 
 
 def raw_column_profile(t: CleanTables, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
     """Profile of every raw fact column: nulls, blanks, longest value, distinct values.
 
-    One aggregation pass per extract measures everything with an approximate
-    distinct count (relative error 1%). Columns that turn out to have few
-    values are then counted exactly in a second pass over just those columns,
-    where map-side combining keeps the shuffle to a few rows per task.
+    Each extract is turned into (column, value) pairs and aggregated per
+    column in one pass, with a HyperLogLog++ sketch for distinct values.
+    Columns whose sketch shows few values are then counted exactly in a
+    second pass over just those columns, where map-side combining keeps the
+    shuffle to a few rows per task. Only the per-column summaries (one row
+    per column) reach the driver.
     """
     frames = []
     for table in X.FACTS:
         raw = t.raw(table)
-        cols = raw.columns
-        stats = raw.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[
-                F.struct(
-                    F.count_if(F.col(c).isNull()).alias("null_rows"),
-                    F.count_if(F.col(c).isNotNull() & (F.trim(F.col(c).cast("string")) == "")).alias("blank_rows"),
-                    F.max(F.char_length(F.col(c).cast("string"))).alias("max_length"),
-                    F.approx_count_distinct(F.col(c), 0.01).alias("approx_distinct"),
-                ).alias(c)
-                for c in cols
-            ],
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in raw.columns])
         )
-        long = stats.select(
-            "__rows",
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("s")) for c in cols])).alias("p"),
-        ).select(
-            F.lit(table).alias("table_name"),
-            F.col("p.column_name").alias("column_name"),
-            F.col("__rows").alias("rows"),
-            F.col("p.s.null_rows").alias("null_rows"),
-            F.col("p.s.blank_rows").alias("blank_rows"),
-            F.col("p.s.max_length").cast("int").alias("max_length"),
-            F.col("p.s.approx_distinct").alias("approx_distinct"),
+        long = raw.select(pairs.alias("p")).select("p.column_name", "p.v")
+        profile = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("v").isNull()).alias("null_rows"),
+            F.count_if(F.col("v").isNotNull() & (F.trim(F.col("v")) == "")).alias("blank_rows"),
+            F.max(F.char_length("v")).cast("int").alias("max_length"),
+            F.approx_count_distinct("v", DISTINCT_RSD).alias("approx_distinct"),
         )
-        small = [r.column_name for r in long.where(F.col("approx_distinct") < exact_below * 2).select("column_name").collect()]
+        summary = profile.collect()
+        small = [r.column_name for r in summary if r.approx_distinct < exact_below * 2]
+        exact = {}
         if small:
-            exact = (
-                raw.select(
-                    F.explode(
-                        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in small])
-                    ).alias("p")
-                )
-                .where(F.col("p.v").isNotNull())
-                .groupBy("p.column_name", "p.v")
+            exact = {
+                r.column_name: r.n
+                for r in long.where(F.col("column_name").isin(*small) & F.col("v").isNotNull())
+                .groupBy("column_name", "v")
                 .count()
-                .groupBy(F.col("column_name"))
-                .agg(F.count(F.lit(1)).alias("exact_distinct"))
-            )
-            long = long.join(exact, "column_name", "left").select(
-                "table_name",
-                "column_name",
-                "rows",
-                "null_rows",
-                "blank_rows",
-                "max_length",
-                F.when(F.col("column_name").isin(*small), F.coalesce(F.col("exact_distinct"), F.lit(0)))
-                .otherwise(F.col("approx_distinct"))
-                .cast("long")
-                .alias("approx_distinct"),
+                .groupBy("column_name")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .collect()
+            }
+        rows = [
+            (
+                table,
+                r.column_name,
+                r.rows,
+                r.null_rows,
+                r.blank_rows,
+                r.max_length,
+                int(exact.get(r.column_name, 0) if r.column_name in small else r.approx_distinct),
             )
-        frames.append(long)
+            for r in summary
+        ]
+        frames.append(raw.sparkSession.createDataFrame(rows, PROFILE_SCHEMA))
     return _union(frames)
