@@ -366,17 +366,48 @@ def unmapped_value_report(t: CleanTables) -> DataFrame:
     return _union(frames)
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """A 64-bit hash of a whole row, NULL positions included (Spark's hash skips NULLs)."""
+    nulls = F.array(*[F.col(c).isNull() for c in df.columns])
+    return F.xxhash64(nulls, *[F.col(c) for c in df.columns])
+
+
 def duplicate_extract_rows(t: CleanTables) -> DataFrame:
-    """Exact repeated rows per raw extract: whole-row grouping, NULLs equal, text as stored."""
+    """Exact repeated rows per raw extract: whole rows as stored, NULLs equal, text untouched.
+
+    Rows are first grouped by a 64-bit fingerprint, so the shuffle moves eight
+    bytes per row instead of whole (possibly very wide) rows. Only rows whose
+    fingerprint occurs more than once, i.e. true repeats plus rare hash
+    collisions, are compared column by column in a second, small shuffle.
+    """
     frames = []
     for table in X.ALL_EXTRACTS:
         raw = t.raw(table)
-        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        keyed = raw.withColumn("__fp", row_fingerprint(raw))
+        per_fp = keyed.groupBy("__fp").agg(F.count(F.lit(1)).alias("n"))
+        singles = per_fp.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_total"),
+            F.count_if(F.col("n") == 1).alias("single_rows"),
+        )
+        shared = per_fp.where(F.col("n") > 1).select("__fp")
+        repeated_distinct = (
+            keyed.join(shared, "__fp", "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
+        ).agg(F.count(F.lit(1)).alias("shared_distinct"))
+        combined = singles.unionByName(
+            repeated_distinct.select(
+                F.lit(None).cast("long").alias("rows_total"),
+                F.lit(None).cast("long").alias("single_rows"),
+                "shared_distinct",
+            ),
+            allowMissingColumns=True,
+        ).agg(
+            F.max("rows_total").cast("long").alias("rows_total"),
+            (F.coalesce(F.max("single_rows"), F.lit(0)) + F.coalesce(F.max("shared_distinct"), F.lit(0)))
+            .cast("long")
+            .alias("distinct_rows"),
+        )
         frames.append(
-            per_row.agg(
-                F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_total"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            ).select(
+            combined.select(
                 F.lit(table).alias("table_name"),
                 "rows_total",
                 "distinct_rows",
