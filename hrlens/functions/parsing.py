@@ -31,7 +31,24 @@ def parse_date(
     """
     text = trimmed(c)
     text = F.when(~text.isin("", *sentinels), text)
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    return F.coalesce(*[_guarded_parse(text, fmt) for fmt in formats])
+
+
+def _guarded_parse(text: Column, fmt: str) -> Column:
+    """``try_to_date`` attempted only when the value holds every separator of the layout.
+
+    A value without the layout's separators cannot match it, so the guard
+    never changes a result; it skips a failed parse, which is costly.
+    """
+    separators = sorted({ch for ch in fmt if not ch.isalpha()})
+    parsed = F.try_to_date(text, fmt)
+    if not separators:
+        return parsed
+    guard = None
+    for ch in separators:
+        cond = F.instr(text, ch) > 0
+        guard = cond if guard is None else guard & cond
+    return F.when(guard, parsed)
 
 
 def strict_date(

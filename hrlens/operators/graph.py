@@ -29,19 +29,41 @@ def ancestor_closure(links: DataFrame, node: str = "node", parent: str = "parent
     itself.
     """
     checkpoint_dir(links.sparkSession)
-    edges = links.where(F.col(parent).isNotNull()).select(F.col(node).alias("anc"), F.col(parent).alias("next_anc"))
-    frontier = links.where(F.col(parent).isNotNull()).select(
-        F.col(node).alias("node"), F.col(parent).alias("anc"), F.lit(1).alias("dist")
-    ).distinct().checkpoint()
+    edges = settle(
+        links.where(F.col(parent).isNotNull()).select(F.col(node).alias("anc"), F.col(parent).alias("next_anc"))
+    )
+    frontier = settle(
+        links.where(F.col(parent).isNotNull())
+        .select(F.col(node).alias("node"), F.col(parent).alias("anc"), F.lit(1).alias("dist"))
+        .distinct()
+    )
     closure = frontier
     for _ in range(MAX_ROUNDS):
         step = lookup_join(frontier, edges, "anc", "inner").select(
             "node", F.col("next_anc").alias("anc"), (F.col("dist") + 1).alias("dist")
         )
         fresh = step.join(closure.select("node", "anc"), ["node", "anc"], "left_anti")
-        fresh = fresh.groupBy("node", "anc").agg(F.min("dist").alias("dist")).checkpoint()
+        fresh = settle(fresh.groupBy("node", "anc").agg(F.min("dist").alias("dist")))
         if fresh.isEmpty():
             break
-        closure = closure.unionByName(fresh).checkpoint()
+        # Every part of the closure is a checkpointed round, so the union
+        # itself has a shallow lineage and needs no checkpoint of its own.
+        closure = closure.unionByName(fresh)
         frontier = fresh
     return closure
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and checkpoints it to the reliable folder.
+
+    The plan is held in memory only while the checkpoint is written, so it
+    runs once instead of twice; afterwards readers use the checkpoint files.
+
+    Later rounds read the checkpoint, so neither a lost executor nor a reuse
+    of the result recomputes the plan that produced it.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.operators.graph import ancestor_closure
+from hrlens.operators.graph import ancestor_closure, settle
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.people import snapshot_bounds
 
@@ -27,8 +27,10 @@ def manager_links(t: CleanTables) -> DataFrame:
     )
     links = active.groupBy("employee_id").agg(F.min("manager_id").alias("manager_id"))
     present = links.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("manager_present"))
-    return links.join(present, "manager_id", "left").select(
-        "employee_id", "manager_id", F.when(F.col("manager_present"), F.col("manager_id")).alias("parent")
+    return settle(
+        links.join(present, "manager_id", "left").select(
+            "employee_id", "manager_id", F.when(F.col("manager_present"), F.col("manager_id")).alias("parent")
+        )
     )
 
 
