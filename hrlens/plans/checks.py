@@ -437,7 +437,7 @@ def raw_column_profile(t: CleanTables, exact_below: int = EXACT_DISTINCT_BELOW)
     Columns whose sketch shows few values are then counted exactly in a
     second pass over just those columns, where map-side combining keeps the
     shuffle to a few rows per task. Only the per-column summaries (one row
-    per column) reach the driver.
+    per column) reach the Spark driver.
     """
     frames = []
     for table in X.FACTS:

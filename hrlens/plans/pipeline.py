@@ -176,13 +176,13 @@ def refresh_hr_reporting(
 
 
 def load_snapshot_month(spark: SparkSession, read_raw, table_path: str, month: _dt.date) -> DataFrame:
-    """Cleans one month of the raw snapshot and replaces only that month's partition.
+    """Cleans one month of the raw snapshot and replaces only that month's part of the table.
 
-    A rerun for the same month overwrites the partition instead of adding to
-    it, and other months are never touched.
+    A rerun for the same month replaces the part instead of adding to it, a
+    month with no raw rows becomes empty, and other months are never touched.
     """
     raw = read_raw(SNAPSHOTS)
     month_rows = raw.where(iso_date(F.col("month_start")) == F.lit(month))
     table = PartitionedTable(spark, table_path, "month_start")
-    written = table.replace_partitions(clean_employee_snapshots(month_rows))
+    written = table.replace_part(clean_employee_snapshots(month_rows), month)
     return _result(spark, [(month, written)], "month date, rows_written bigint")

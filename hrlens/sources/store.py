@@ -82,11 +82,14 @@ class TableStore:
 
 
 class PartitionedTable:
-    """A table partitioned by one column whose partitions are replaced one at a time.
-
-    Uses Spark's dynamic partition overwrite: a write replaces exactly the
-    partitions present in the written rows and leaves the others untouched,
-    so rerunning a load for the same partition never duplicates it.
+    """A table whose parts (one per value of a column, e.g. a month) are replaced one at a time.
+
+    Each write of a part goes to a fresh folder ``<path>/data/<part>/<version>``
+    and, once committed by Spark, is recorded in ``<path>/commits`` as
+    (part, version, rows). Readers take the latest version of every part, so
+    rewriting a part replaces it (a rerun never duplicates rows), other parts
+    are untouched, an interrupted write is never read, and a part rewritten
+    with no rows becomes empty. Nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
@@ -94,16 +97,25 @@ class PartitionedTable:
         self.path = path.rstrip("/")
         self.column = column
 
-    def replace_partitions(self, df: DataFrame) -> int:
-        observation = Observation(f"partition_{uuid.uuid4().hex[:6]}")
+    def replace_part(self, df: DataFrame, value) -> int:
+        """Stores ``df`` (rows whose column equals ``value``) as the new content of that part."""
+        part = str(value)
+        version = new_version()
+        observation = Observation(f"part_{uuid.uuid4().hex[:8]}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.column)
-            .parquet(self.path)
-        )
-        return int(observation.get["rows"])
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        observed.write.mode("errorifexists").parquet(_join(self.path, DATA_FOLDER, part, version))
+        rows = int(observation.get["rows"])
+        record = self.spark.createDataFrame([(part, version, rows)], "part string, version string, rows bigint")
+        record.coalesce(1).write.mode("append").parquet(_join(self.path, COMMIT_FOLDER))
+        return rows
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The latest version of every part; only the (small) commit log is read on the driver."""
+        commits = self.spark.read.parquet(_join(self.path, COMMIT_FOLDER))
+        latest = commits.groupBy("part").agg(F.max_by(F.struct("version", "rows"), "version").alias("v")).collect()
+        paths = [_join(self.path, DATA_FOLDER, r.part, r.v.version) for r in latest if r.v.rows > 0]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"{self.path} holds no rows")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)

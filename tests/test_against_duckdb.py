@@ -7,9 +7,9 @@ from compare import diff
 from conftest import folder
 
 from hrlens import jobs
-from hrlens.plans import reference_sql
+from hrlens.plans import duckdb_statements
 
-NAMES = reference_sql.available()
+NAMES = duckdb_statements.available()
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -17,4 +17,4 @@ NAMES = reference_sql.available()
 def test_job_matches_statement(spark, name, scale):
     where = folder(scale)
     result = getattr(jobs, name)(spark, where)
-    assert diff(result, reference_sql.statement(name), where) == ""
+    assert diff(result, duckdb_statements.statement(name), where) == ""

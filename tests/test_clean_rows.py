@@ -51,6 +51,7 @@ def test_application_flags_and_durations(spark):
 
 
 def test_stage_order_and_status(spark):
+    # Made-up stage events: a known stage, a blank one and an unknown stage with an impossible date.
     raw = spark.createDataFrame(
         [("S1", "A1", "offer stage", "4/5/24", "pass"), ("S2", "A1", None, "", ""), ("S3", "A2", "background_check", "2024-13-01", "On hold")],
         "stage_event_id string, candidate_app_id string, stage_name string, stage_date string, stage_status string",

@@ -12,7 +12,7 @@ from conftest import folder
 from hrlens import jobs
 from hrlens.plans import pipeline as PL
 from hrlens.sources.extracts import read_extract
-from hrlens.sources.store import TableStore
+from hrlens.sources.store import PartitionedTable, TableStore
 
 
 def fresh_store(spark) -> TableStore:
@@ -67,7 +67,7 @@ def test_replacing_a_month_never_duplicates_it(spark):
     PL.load_snapshot_month(spark, reader(spark, where), path, dt.date(2025, 11, 1))
     again = PL.load_snapshot_month(spark, reader(spark, where), path, month).first()
     assert first.rows_written == again.rows_written > 0
-    table = spark.read.parquet(path)
+    table = PartitionedTable(spark, path, "month_start").read()
     assert table.where(f"month_start = '{month}'").count() == first.rows_written
     expected = jobs.clean_employee_snapshots(spark, where).where(f"month_start = '{month}'")
     stored = table.where(f"month_start = '{month}'").select(*expected.columns)
@@ -75,6 +75,18 @@ def test_replacing_a_month_never_duplicates_it(spark):
     assert table.select("month_start").distinct().count() == 2
 
 
+def test_a_month_without_rows_empties_its_part(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="months-"), "snapshots")
+    table = PartitionedTable(spark, path, "month_start")
+    rows = jobs.clean_employee_snapshots(spark, folder("sf0.001"))
+    month = rows.where("month_start is not null").agg({"month_start": "max"}).first()[0]
+    table.replace_part(rows.where(f"month_start = '{month}'"), month)
+    table.replace_part(rows.where(f"month_start = '{month}'"), month)
+    assert table.read().count() == rows.where(f"month_start = '{month}'").count()
+    table.replace_part(rows.limit(0), month)
+    assert table.read(schema=rows.schema.simpleString()).count() == 0
+
+
 def test_interrupted_write_is_never_read(spark):
     store = fresh_store(spark)
     store.write(spark.range(3).toDF("x"), "t")
