@@ -413,3 +413,7 @@ def offer_acceptance_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def headcount_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return M.headcount_forecast(tables(spark, folder))
+
+
+def tenure_band_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    return W.tenure_band_attrition(tables(spark, folder))
