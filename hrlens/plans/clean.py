@@ -250,9 +250,13 @@ class CleanTables:
         return cls(frames.__getitem__)
 
     @classmethod
-    def from_clean(cls, clean_reader) -> CleanTables:
-        """Wraps already-clean tables (``clean_reader(clean_name) -> DataFrame``)."""
-        tables = cls(lambda name: None)
+    def from_clean(cls, clean_reader, raw_reader=None) -> CleanTables:
+        """Wraps already-clean tables (``clean_reader(clean_name) -> DataFrame``).
+
+        ``raw_reader`` optionally supplies the raw extracts for checks that
+        read them as stored.
+        """
+        tables = cls(raw_reader or (lambda name: None))
         tables._clean_reader = clean_reader
         return tables
 
@@ -269,6 +273,10 @@ class CleanTables:
     def raw(self, extract_name: str) -> DataFrame:
         return self._raw_reader(extract_name)
 
+    def all_clean(self) -> dict:
+        """Every clean table by name."""
+        return {name: self.table(name) for name in CLEANERS}
+
     def __getattr__(self, item: str) -> DataFrame:
         if item.startswith("_") or item not in self._ALIASES:
             raise AttributeError(item)

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from hrlens.functions.parsing import iso_date
 from hrlens.plans import checks as K
+from hrlens.plans import people as P
 from hrlens.plans import recruiting as R
 from hrlens.plans import workforce as W
 from hrlens.plans.clean import CLEANERS, CleanTables, clean_employee_snapshots
 from hrlens.plans.recruiting import DEFAULT_AS_OF, DEFAULT_START
 from hrlens.sources.extracts import ALL_EXTRACTS, SNAPSHOTS
+from hrlens.sources.catalog import register_all
 from hrlens.sources.store import PartitionedTable, TableStore
 
 RAW_AREA = "raw"
@@ -46,7 +48,7 @@ def stored_raw(store: TableStore):
 
 
 def stored_clean(store: TableStore) -> CleanTables:
-    return CleanTables.from_clean(lambda name: store.read(f"{CLEAN_AREA}/{name}"))
+    return CleanTables.from_clean(lambda name: store.read(f"{CLEAN_AREA}/{name}"), stored_raw(store))
 
 
 def build_clean_layer(spark: SparkSession, read_raw, store: TableStore) -> DataFrame:
@@ -79,10 +81,17 @@ QUALITY_CHECKS = {
     "requisitions_opened_closed_by_month": K.requisitions_opened_closed_by_month,
     "stage_events_by_month_stage": K.stage_events_by_month_stage,
     "application_outcome_profile": K.application_outcome_profile,
+    "dimension_review_listing": P.dimension_review_listing,
+    "unrecognised_event_rows": K.unrecognised_event_rows,
+    "unmapped_value_report": K.unmapped_value_report,
+    "duplicate_extract_rows": K.duplicate_extract_rows,
+    "raw_column_profile": K.raw_column_profile,
 }
 
 # Headline measure of each check: how many findings it reports.
 FINDING_MEASURES = {
+    "unmapped_value_report": "row_count",
+    "duplicate_extract_rows": "repeated_rows",
     "key_uniqueness_report": "duplicate_key_rows",
     "null_key_report": "missing_rows",
     "chronology_rule_counts": "violating_rows",
@@ -103,7 +112,9 @@ def run_quality_suite(spark: SparkSession, tables: CleanTables, store: TableStor
         findings = None
         if name in FINDING_MEASURES:
             findings = store.read(f"{QUALITY_AREA}/{name}").agg(F.sum(FINDING_MEASURES[name])).first()[0]
-        elif name in ("blank_dimension_labels", "domain_violation_rows") or name.endswith("_sample"):
+        elif name in ("blank_dimension_labels", "domain_violation_rows", "unrecognised_event_rows") or name.endswith(
+            "_sample"
+        ):
             findings = written
         rows.append((name, written, None if findings is None else int(findings)))
     return _result(spark, rows, "check_name string, rows_written bigint, findings bigint")
@@ -149,6 +160,13 @@ def publish_dashboard_datasets(
     return _result(spark, rows, "dataset_name string, rows_written bigint")
 
 
+def register_published(store: TableStore) -> list[str]:
+    """Exposes the stored clean tables and the published datasets to SQL by name."""
+    frames = {name: store.read(f"{CLEAN_AREA}/{name}") for name in CLEANERS}
+    frames.update({name: store.read(f"{DATASET_AREA}/{name}") for name in DISPLAY_ORDER})
+    return register_all(frames)
+
+
 def read_dataset(store: TableStore, name: str) -> DataFrame:
     """A published dataset in its display order."""
     order = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in DISPLAY_ORDER[name]]

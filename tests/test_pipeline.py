@@ -31,6 +31,9 @@ def test_refresh_stores_every_stage_and_reruns_identically(spark):
     published = {name: normalise(PL.read_dataset(store, name).collect()) for name in PL.DISPLAY_ORDER}
     second = PL.refresh_hr_reporting(spark, reader(spark, where), store).collect()
     assert normalise(first) == normalise(second)
+    names = PL.register_published(store)
+    assert spark.sql("SELECT count(*) FROM workforce_monthly_region").first()[0] == len(published["workforce_monthly_region"])
+    assert "clean_stage_events" in names
     for name, rows in published.items():
         assert normalise(PL.read_dataset(store, name).collect()) == rows
         assert rows == normalise(getattr(jobs, name)(spark, where).collect())
