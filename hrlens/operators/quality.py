@@ -123,11 +123,13 @@ def orphans(child: DataFrame, parent_keys: DataFrame, on: str, skewed: bool = Fa
     the parent keys are provably few, salted otherwise).
     """
     keys = parent_keys.select(on).where(F.col(on).isNotNull()).distinct()
+    keyed = child.where(F.col(on).isNotNull())
     if skewed:
-        found = lookup_join(child, keys, on, "left_anti")
+        found = lookup_join(keyed, keys, on, "left_anti")
     else:
-        found = child.join(keys, on, "left_anti")
-    return found.select(*child.columns)
+        found = keyed.join(keys, on, "left_anti")
+    # Rows without a key are orphans by definition and never enter the shuffle.
+    return found.select(*child.columns).unionByName(child.where(F.col(on).isNull()))
 
 
 def first_rows(df: DataFrame, n: int) -> DataFrame:

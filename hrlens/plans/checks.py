@@ -17,6 +17,7 @@ from hrlens.functions import vocab as V
 from hrlens.functions.parsing import iso_date, parse_date, parse_int, parse_number, repair_end
 from hrlens.functions.text import map_label, match_key, trimmed
 from hrlens.operators import quality as Q
+from hrlens.operators.joins import lookup_join
 from hrlens.plans.clean import CleanTables, clean_employee_events
 from hrlens.plans.recruiting import DEFAULT_AS_OF
 from hrlens.sources import extracts as X
@@ -390,8 +391,10 @@ def duplicate_extract_rows(t: CleanTables) -> DataFrame:
             F.count_if(F.col("n") == 1).alias("single_rows"),
         )
         shared = per_fp.where(F.col("n") > 1).select("__fp")
+        # A fingerprint repeated by a third of all rows is split across tasks
+        # (broadcast or salted semi join) and then collapses map-side.
         repeated_distinct = (
-            keyed.join(shared, "__fp", "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
+            lookup_join(keyed, shared, "__fp", "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
         ).agg(F.count(F.lit(1)).alias("shared_distinct"))
         combined = singles.unionByName(
             repeated_distinct.select(

@@ -99,7 +99,13 @@ def events_without_snapshot(t: CleanTables) -> DataFrame:
         .select("employee_id", F.col("month_start").alias("event_month"))
         .distinct()
     )
-    missing = t.events.join(keys, ["employee_id", "event_month"], "left_anti")
+    events = t.events
+    # Events with a missing key can never match, so they skip the shuffle join
+    # instead of all hashing to one partition.
+    has_keys = F.col("employee_id").isNotNull() & F.col("event_month").isNotNull()
+    missing = events.where(has_keys).join(keys, ["employee_id", "event_month"], "left_anti").unionByName(
+        events.where(~has_keys)
+    )
     in_range = F.col("event_month").isNotNull() & (F.col("event_month") >= first) & (F.col("event_month") <= last)
     return missing.select(
         "event_id",
@@ -134,21 +140,39 @@ def snapshot_month_gaps(t: CleanTables) -> DataFrame:
 
 
 def current_roster(t: CleanTables) -> DataFrame:
-    """One row per employee with the state recorded in its latest snapshot month."""
+    """One row per employee with the state recorded in its latest snapshot month.
+
+    Rows are first collapsed to one per employee and month (so repeated rows
+    of one employee cost nothing downstream); the latest month is then taken
+    within each employee's few monthly rows.
+    """
     _, last = snapshot_bounds(t)
-    snap = t.snapshots.where(F.col("employee_id").isNotNull() & F.col("month_start").isNotNull())
-    latest = snap.withColumn("last_month", F.max("month_start").over(Window.partitionBy("employee_id"))).where(
+    status = F.col("employment_status_clean")
+    monthly = (
+        t.snapshots.where(F.col("employee_id").isNotNull() & F.col("month_start").isNotNull())
+        .groupBy("employee_id", "month_start")
+        .agg(
+            F.max(F.when(status == "Active", 1)).alias("any_active"),
+            F.max(F.when(status == "Terminated", 1)).alias("any_terminated"),
+            F.min("department_id").alias("department_id"),
+            F.min("location_id").alias("location_id"),
+            F.min("job_id").alias("job_id"),
+            F.max("fte").alias("fte"),
+        )
+    )
+    latest = monthly.withColumn("last_month", F.max("month_start").over(Window.partitionBy("employee_id"))).where(
         F.col("month_start") == F.col("last_month")
     )
-    status = F.col("employment_status_clean")
-    out = latest.groupBy("employee_id", "last_month").agg(
-        F.when(F.max(F.when(status == "Active", 1)) == 1, F.lit("Active"))
-        .when(F.max(F.when(status == "Terminated", 1)) == 1, F.lit("Terminated"))
+    out = latest.select(
+        "employee_id",
+        "last_month",
+        F.when(F.col("any_active") == 1, F.lit("Active"))
+        .when(F.col("any_terminated") == 1, F.lit("Terminated"))
         .alias("employment_status_clean"),
-        F.min("department_id").alias("department_id"),
-        F.min("location_id").alias("location_id"),
-        F.min("job_id").alias("job_id"),
-        F.max("fte").alias("fte"),
+        "department_id",
+        "location_id",
+        "job_id",
+        "fte",
     )
     is_current = (F.col("last_month") == last) & (F.col("employment_status_clean") == "Active")
     return out.withColumn("is_current", F.when(is_current, 1).otherwise(0))
