@@ -328,7 +328,7 @@ UNMAPPED_SCOPE = {
 }
 
 
-def _unrecognised(raw: DataFrame, column: str, kind: str, vocab) -> F.Column:
+def _unrecognised(column: str, kind: str, vocab) -> F.Column:
     c = F.col(column)
     if kind == "iso":
         return iso_date(c).isNull()
@@ -356,7 +356,7 @@ def unmapped_value_report(t: CleanTables) -> DataFrame:
         for column, (kind, vocab) in scope.items():
             value = F.col(column).cast("string")
             present = value.isNotNull() & ~trimmed(value).isin("", "NULL")
-            bad = present & _unrecognised(raw, column, kind, vocab)
+            bad = present & _unrecognised(column, kind, vocab)
             items.append(F.when(bad, F.struct(F.lit(column).alias("column_name"), value.alias("raw_value"))))
         hits = raw.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("h"))
         frames.append(

@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from hrlens import jobs
+from hrlens.plans import models as M
 
 
 def auc(df, score: str, label: str) -> float:
@@ -36,6 +37,21 @@ def test_offer_acceptance_separates_on_held_out_offers(spark):
     assert auc(pred.where("in_training = 0"), "accept_probability", "accepted") > 0.55
 
 
+def test_headcount_forecast_holds_up_on_later_months(spark):
+    where = folder("sf0.1")
+    t = jobs.tables(spark, where)
+    actual = {(r.region, r.month_start): r.active_headcount for r in jobs.workforce_monthly_region(spark, where).collect()}
+    months = sorted({m for _, m in actual if m is not None})
+    model_err, naive_err = [], []
+    for cutoff in months[-18:-6:3]:
+        for r in M.headcount_forecast(t, horizon=6, until=cutoff).collect():
+            if (r.region, r.month_start) in actual:
+                observed = actual[(r.region, r.month_start)]
+                model_err.append(abs(r.forecast_headcount - observed))
+                naive_err.append(abs(actual[(r.region, cutoff)] - observed))
+    assert model_err and sum(model_err) <= 1.1 * sum(naive_err)
+
+
 def test_headcount_forecast_shape(spark):
     where = folder("sf0.01")
     fc = jobs.headcount_forecast(spark, where).collect()
