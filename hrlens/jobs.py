@@ -417,3 +417,7 @@ def headcount_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenure_band_attrition(spark: SparkSession, folder: str) -> DataFrame:
     return W.tenure_band_attrition(tables(spark, folder))
+
+
+def open_requisition_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    return T.open_requisition_pipeline(tables(spark, folder))

@@ -203,3 +203,70 @@ def approx_distinct_candidates_by_source(t: CleanTables, relative_sd: float = 0.
             F.approx_count_distinct("candidate_id", relative_sd).alias("approx_candidates"),
         )
     )
+
+
+# Current-stage columns of the open-requisition pipeline, in funnel order.
+PIPELINE_STAGES = {
+    "at_application": "Application",
+    "at_phone_screen": "Phone Screen",
+    "at_interview": "Interview",
+    "at_final_interview": "Final Interview",
+    "at_offer": "Offer",
+}
+
+
+def open_requisition_pipeline(
+    t: CleanTables, start: _dt.date = DEFAULT_START, as_of: _dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Where the live pipeline of every open requisition stands, as of ``as_of``.
+
+    For each requisition row opened since ``start`` and still open by its
+    dates (no close date, or one after ``as_of``): its applications still in
+    process, split by current stage, and the days since the latest stage
+    event on or before ``as_of`` of any of its applications. Stalled
+    requisitions (many in process, long silence) are the bottlenecks.
+
+    Applications and stage events are reduced per application and then per
+    requisition before meeting the requisitions, so a requisition holding a
+    large share of applications costs a handful of rows.
+    """
+    reqs = t.requisitions.where(
+        F.col("opened_date").isNotNull()
+        & (F.col("opened_date") >= F.lit(start))
+        & (F.col("closed_date").isNull() | (F.col("closed_date") > F.lit(as_of)))
+    )
+    apps = t.applications.where(F.col("req_id").isNotNull())
+    in_process = F.col("final_outcome_clean") == "In Process"
+    stage = F.col("current_stage_clean")
+    counts = apps.groupBy("req_id").agg(
+        F.count_if(in_process).alias("in_process_apps"),
+        *[F.count_if(in_process & (stage == label)).alias(name) for name, label in PIPELINE_STAGES.items()],
+        F.count_if(in_process & (stage.isNull() | ~stage.isin(*PIPELINE_STAGES.values()))).alias("at_other_stage"),
+    )
+    last_stage = (
+        t.stages.where(F.col("candidate_app_id").isNotNull() & (F.col("stage_date") <= F.lit(as_of)))
+        .groupBy("candidate_app_id")
+        .agg(F.max("stage_date").alias("last_stage_date"))
+    )
+    activity = (
+        apps.where(F.col("candidate_app_id").isNotNull())
+        .select("candidate_app_id", "req_id")
+        .join(last_stage, "candidate_app_id", "inner")
+        .groupBy("req_id")
+        .agg(F.max("last_stage_date").alias("last_stage_date"))
+    )
+    region = region_lookup(t.locations)
+    out = lookup_join(reqs, region, "location_id", "left")
+    out = out.join(counts, "req_id", "left").join(activity, "req_id", "left")
+    zero = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["in_process_apps", *PIPELINE_STAGES, "at_other_stage"]]
+    return out.select(
+        "req_id",
+        "department_id",
+        "region",
+        "req_status_clean",
+        "opened_date",
+        F.datediff(F.lit(as_of), F.col("opened_date")).alias("req_age_days"),
+        *zero,
+        "last_stage_date",
+        F.datediff(F.lit(as_of), F.col("last_stage_date")).alias("days_since_activity"),
+    )
