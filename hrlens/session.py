@@ -36,6 +36,10 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Private folders given to local sessions that name no checkpoint folder, per application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -43,16 +47,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     executor can reach. Only a local session without one gets a fresh private
     folder, so single-machine runs and tests work out of the box.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_FALLBACK.get(sc.applicationId)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = sc.getCheckpointDir()
     if not value:
         if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         value = tempfile.mkdtemp(prefix="hrlens-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+        _LOCAL_FALLBACK[sc.applicationId] = value
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value
 
 
