@@ -365,9 +365,14 @@ def load_snapshot_month(spark: SparkSession, folder: str) -> DataFrame:
 # so running the job again resumes from where the previous run stopped.
 
 
+# Bumped whenever a stream's query changes shape, so a restart never tries to
+# resume from state written by an incompatible earlier query.
+STREAM_LAYOUT = "v1"
+
+
 def _stream_root(spark: SparkSession, folder: str, job: str) -> tuple[TableStore, str]:
     store = _store(spark, folder)
-    return store, f"{store.root}/streams/{job}"
+    return store, f"{store.root}/streams/{STREAM_LAYOUT}/{job}"
 
 
 def stream_stage_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,20 +384,20 @@ def stream_stage_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_employee_movements(spark: SparkSession, folder: str) -> DataFrame:
     store, root = _stream_root(spark, folder, "employee_movements")
     feed = S.read_feed(spark, folder, EMPLOYEE_EVENTS)
-    return S.stream_employee_movements(feed, store, "streams/employee_movements/result", f"{root}/checkpoint")
+    return S.stream_employee_movements(feed, store, f"streams/{STREAM_LAYOUT}/employee_movements/result", f"{root}/checkpoint")
 
 
 def stream_application_intake(spark: SparkSession, folder: str) -> DataFrame:
     store, root = _stream_root(spark, folder, "application_intake")
     feed = S.read_feed(spark, folder, APPLICATIONS)
-    return S.stream_application_intake(feed, store, "streams/application_intake/result", f"{root}/checkpoint")
+    return S.stream_application_intake(feed, store, f"streams/{STREAM_LAYOUT}/application_intake/result", f"{root}/checkpoint")
 
 
 def stream_funnel_stage_reach(spark: SparkSession, folder: str) -> DataFrame:
     store, root = _stream_root(spark, folder, "funnel_stage_reach")
     feed = S.read_feed(spark, folder, STAGE_EVENTS)
     return S.stream_funnel_stage_reach(
-        feed, tables(spark, folder), store, "streams/funnel_stage_reach/result", f"{root}/checkpoint"
+        feed, tables(spark, folder), store, f"streams/{STREAM_LAYOUT}/funnel_stage_reach/result", f"{root}/checkpoint"
     )
 
 
