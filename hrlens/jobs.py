@@ -325,7 +325,8 @@ def org_subtree_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, folder: str) -> TableStore:
-    token = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    where = folder if "://" in folder else os.path.abspath(folder)
+    token = hashlib.sha1(where.encode()).hexdigest()[:12]
     return TableStore(spark, f"{warehouse_dir(spark).rstrip('/')}/{token}")
 
 
@@ -376,7 +377,7 @@ def _stream_root(spark: SparkSession, folder: str, job: str) -> tuple[TableStore
 
 
 def stream_stage_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    store, root = _stream_root(spark, folder, "stage_event_dedup")
+    _, root = _stream_root(spark, folder, "stage_event_dedup")
     feed = S.read_feed(spark, folder, STAGE_EVENTS)
     return S.stream_stage_event_dedup(feed, f"{root}/table", f"{root}/null_ids", f"{root}/checkpoint")
 
