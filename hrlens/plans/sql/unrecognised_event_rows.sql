@@ -1,0 +1,6 @@
+-- Clean event rows whose type the vocabulary does not recognise, with the raw type text (DuckDB statement).
+SELECT event_id, employee_id, event_date, event_month_tmp AS event_month, event_type_clean,
+       from_department_id, to_department_id, from_job_id, to_job_id, termination_type_clean, termination_reason,
+       raw_event_type
+FROM events_parsed
+WHERE event_type_clean IS NULL
