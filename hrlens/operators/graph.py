@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlens.operators.joins import lookup_join
-from hrlens.session import checkpoint_dir
+from hrlens.session import checkpoint_dir, settle
 
 MAX_ROUNDS = 10_000
 
@@ -51,19 +51,3 @@ def ancestor_closure(links: DataFrame, node: str = "node", parent: str = "parent
         closure = closure.unionByName(fresh)
         frontier = fresh
     return closure
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and checkpoints it to the reliable folder.
-
-    The plan is held in memory only while the checkpoint is written, so it
-    runs once instead of twice; afterwards readers use the checkpoint files.
-
-    Later rounds read the checkpoint, so neither a lost executor nor a reuse
-    of the result recomputes the plan that produced it.
-    """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint()
-    cached.unpersist()
-    return saved

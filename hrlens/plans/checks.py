@@ -20,6 +20,7 @@ from hrlens.operators import quality as Q
 from hrlens.operators.joins import lookup_join
 from hrlens.plans.clean import CleanTables, clean_employee_events
 from hrlens.plans.recruiting import DEFAULT_AS_OF
+from hrlens.session import settle
 from hrlens.sources import extracts as X
 
 # Intended key of each clean table.
@@ -376,36 +377,41 @@ def row_fingerprint(df: DataFrame) -> F.Column:
 def duplicate_extract_rows(t: CleanTables) -> DataFrame:
     """Exact repeated rows per raw extract: whole rows as stored, NULLs equal, text untouched.
 
-    Rows are first grouped by a 64-bit fingerprint, so the shuffle moves eight
-    bytes per row instead of whole (possibly very wide) rows. Only rows whose
-    fingerprint occurs more than once, i.e. true repeats plus rare hash
-    collisions, are compared column by column in a second, small shuffle.
+    Rows are first grouped by a 64-bit fingerprint, so the one full-table
+    shuffle moves eight bytes per row instead of whole (possibly very wide)
+    rows. Only fingerprints held by more than one row are kept; they are
+    checkpointed, so the size check of the semi join and the join itself read
+    them instead of shuffling the table again. Rows carrying such a
+    fingerprint (true repeats plus rare hash collisions) are then compared
+    column by column in a second, small shuffle. Every other row is distinct,
+    so distinct rows = all rows - rows with a shared fingerprint + distinct
+    rows among them.
     """
     frames = []
     for table in X.ALL_EXTRACTS:
         raw = t.raw(table)
         keyed = raw.withColumn("__fp", row_fingerprint(raw))
-        per_fp = keyed.groupBy("__fp").agg(F.count(F.lit(1)).alias("n"))
-        singles = per_fp.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_total"),
-            F.count_if(F.col("n") == 1).alias("single_rows"),
-        )
-        shared = per_fp.where(F.col("n") > 1).select("__fp")
+        shared = settle(keyed.groupBy("__fp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
         # A fingerprint repeated by a third of all rows is split across tasks
         # (broadcast or salted semi join) and then collapses map-side.
-        repeated_distinct = (
-            lookup_join(keyed, shared, "__fp", "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
-        ).agg(F.count(F.lit(1)).alias("shared_distinct"))
-        combined = singles.unionByName(
-            repeated_distinct.select(
-                F.lit(None).cast("long").alias("rows_total"),
-                F.lit(None).cast("long").alias("single_rows"),
-                "shared_distinct",
-            ),
-            allowMissingColumns=True,
-        ).agg(
+        shared_distinct = (
+            lookup_join(keyed, shared.select("__fp"), "__fp", "left_semi")
+            .groupBy(*raw.columns)
+            .agg(F.count(F.lit(1)).alias("c"))
+            .agg(F.count(F.lit(1)).alias("shared_distinct"))
+        )
+        parts = [
+            raw.agg(F.count(F.lit(1)).alias("rows_total")),
+            shared.agg(F.sum("n").alias("shared_rows")),
+            shared_distinct,
+        ]
+        combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).agg(
             F.max("rows_total").cast("long").alias("rows_total"),
-            (F.coalesce(F.max("single_rows"), F.lit(0)) + F.coalesce(F.max("shared_distinct"), F.lit(0)))
+            (
+                F.max("rows_total")
+                - F.coalesce(F.max("shared_rows"), F.lit(0))
+                + F.coalesce(F.max("shared_distinct"), F.lit(0))
+            )
             .cast("long")
             .alias("distinct_rows"),
         )

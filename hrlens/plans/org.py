@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.operators.graph import ancestor_closure, settle
+from hrlens.operators.graph import ancestor_closure
+
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.people import snapshot_bounds
+from hrlens.session import settle
 
 
 def manager_links(t: CleanTables) -> DataFrame:

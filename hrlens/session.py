@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins and shuffles
 # from runtime sizes and splits skewed join partitions; dates are compared as
@@ -68,3 +68,18 @@ def warehouse_dir(spark: SparkSession) -> str:
         return value
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/hrlens-tables" if "://" in root else os.path.join(root, "hrlens-tables")
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and checkpoints it to the reliable folder.
+
+    The plan is held in memory only while the checkpoint is written, so it
+    runs once instead of twice; afterwards readers use the checkpoint files,
+    so neither a lost executor nor a second use of the result (a size check,
+    then a join) recomputes the plan that produced it.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections import Counter
 
 from conftest import folder
+from helpers import tables_with
+from pyspark.sql import functions as F
 
 from hrlens import jobs
 from hrlens.functions import vocab as V
+from hrlens.plans import checks
 from hrlens.plans.checks import UNMAPPED_SCOPE
 
 
@@ -42,3 +45,39 @@ def test_unmapped_values_are_unrecognised_and_counted(spark):
     assert {(k[0], k[1]) for k in got} <= {(tb, c) for tb, cols in UNMAPPED_SCOPE.items() for c in cols}
     # Blank, NULL text and nulls never appear.
     assert all(k[2] is not None and k[2].strip(" ") not in ("", "NULL") for k in got)
+
+
+def _made_up_departments(spark):
+    # Made-up department rows: exact repeats, rows that differ only by padding
+    # or case, and rows whose NULLs sit in different columns.
+    rows = [
+        ("1", "Sales", "Commercial", "CC1"),
+        ("1", "Sales", "Commercial", "CC1"),
+        ("1", "Sales", "Commercial", "CC1"),
+        ("1", "Sales ", "Commercial", "CC1"),
+        ("1", "sales", "Commercial", "CC1"),
+        ("2", None, "Support", None),
+        ("2", None, "Support", None),
+        ("2", "Support", None, None),
+        (None, None, None, None),
+        (None, None, None, None),
+    ]
+    return spark.createDataFrame(rows, "department_id string, department_name string, org_group string, cost_center string")
+
+
+def _department_counts(spark, t):
+    row = [r for r in checks.duplicate_extract_rows(t).collect() if r.table_name == "dim_department"][0]
+    return row.rows_total, row.distinct_rows, row.repeated_rows
+
+
+def test_duplicate_rows_compare_whole_rows_as_stored(spark):
+    t = tables_with(jobs.tables(spark, folder("odd")), dim_department=_made_up_departments(spark))
+    # Distinct rows: Sales x3 padded/cased variants, 2 Support variants, the all-NULL row.
+    assert _department_counts(spark, t) == (10, 6, 4)
+
+
+def test_duplicate_rows_survive_fingerprint_collisions(spark, monkeypatch):
+    t = tables_with(jobs.tables(spark, folder("odd")), dim_department=_made_up_departments(spark))
+    # Every row gets the same fingerprint, so only the full-row comparison separates them.
+    monkeypatch.setattr(checks, "row_fingerprint", lambda df: F.lit(7).cast("long"))
+    assert _department_counts(spark, t) == (10, 6, 4)
