@@ -427,3 +427,7 @@ def tenure_band_attrition(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_requisition_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     return T.open_requisition_pipeline(tables(spark, folder))
+
+
+def manager_team_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    return P.manager_team_attrition(tables(spark, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hrlens.operators.joins import lookup_join
 from hrlens.plans.clean import CleanTables
+from hrlens.plans.workforce import TERMINATION
 
 
 def snapshot_bounds(t: CleanTables):
@@ -64,6 +65,58 @@ def manager_span_of_control(t: CleanTables) -> DataFrame:
     )
 
 
+def manager_team_attrition(t: CleanTables) -> DataFrame:
+    """Yearly exits from each manager's direct team over the team's mean monthly headcount.
+
+    Each employee-month counts once: its manager is the smallest non-null
+    manager id among that month's rows, and it is active when any of them is.
+    Team headcount is the number of active employee-months per manager and
+    month, averaged over the months of the year in which the manager has any
+    team row. An exit is a distinct Termination event in a month where the
+    employee has a snapshot row, credited to that month's manager. The rate is
+    NULL when the mean headcount is 0. A year where the team never had a
+    row does not appear.
+    """
+    monthly = (
+        t.snapshots.where(F.col("employee_id").isNotNull() & F.col("month_start").isNotNull())
+        .groupBy("employee_id", "month_start")
+        .agg(F.min("manager_id").alias("manager_id"), F.max("is_active_flag").alias("is_active_flag"))
+        .where(F.col("manager_id").isNotNull())
+    )
+    year = F.year("month_start").alias("year")
+    team = (
+        monthly.groupBy("manager_id", "month_start")
+        .agg(F.count_if(F.col("is_active_flag") == 1).alias("team_headcount"))
+        .groupBy(year, "manager_id")
+        .agg(F.count(F.lit(1)).alias("team_months"), F.sum("team_headcount").alias("headcount_months"))
+    )
+    term = t.events.where(F.col("event_type_clean") == TERMINATION).select(
+        "event_id", "employee_id", F.col("event_month").alias("month_start")
+    )
+    # Exits need the manager of exit months only: the few termination events
+    # meet the raw snapshot rows first (broadcast when small), so the
+    # snapshot is not shuffled a second time for them.
+    exit_rows = t.snapshots.select("employee_id", "month_start", "manager_id")
+    exits = (
+        term.join(exit_rows, ["employee_id", "month_start"], "inner")
+        .groupBy("event_id", "employee_id", "month_start")
+        .agg(F.min("manager_id").alias("manager_id"))
+        .where(F.col("manager_id").isNotNull())
+        .groupBy(year, "manager_id")
+        .agg(F.countDistinct("event_id").alias("exits"))
+    )
+    avg_hc = F.col("headcount_months") / F.col("team_months")
+    n_exits = F.coalesce(F.col("exits"), F.lit(0)).cast("long")
+    return team.join(exits, ["year", "manager_id"], "left").select(
+        "year",
+        "manager_id",
+        F.col("team_months").cast("int").alias("team_months"),
+        avg_hc.cast("double").alias("avg_team_headcount"),
+        n_exits.alias("exits"),
+        F.when(avg_hc > 0, n_exits / avg_hc).cast("double").alias("attrition_rate"),
+    )
+
+
 def employee_assignment_history(t: CleanTables) -> DataFrame:
     """Department, location and job validity intervals per employee (gaps do not split, changes do)."""
     monthly = (
