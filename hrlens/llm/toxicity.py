@@ -42,6 +42,7 @@ VOTERS = (*LEXICONS, *PATTERNS, *MINED)
 HASHED_WORDS = 1 << 18
 SAMPLE_TEXTS = 10_000
 EM_ROUNDS = 60
+WORD_STEP = 0.004
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -157,21 +158,28 @@ def _distinct(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit_classifier(
-    votes: np.ndarray, row: np.ndarray, column: np.ndarray, target: np.ndarray, marked: dict[str, np.ndarray], rounds: int = 100
+    votes: np.ndarray, row: np.ndarray, column: np.ndarray, target: np.ndarray, marked: dict[str, np.ndarray], rounds: int = 40
 ) -> Classifier:
-    """Logistic regression on soft labels by gradient steps scaled for each weight."""
-    bits = ((votes[:, None] >> np.arange(len(VOTERS))) & 1).astype(float)
-    model = Classifier(float(np.log((target.mean() + 1e-4) / (1 - target.mean() + 1e-4))), np.zeros(len(VOTERS)), np.zeros(HASHED_WORDS), marked)
-    sizes = [np.zeros(1), np.zeros(len(VOTERS)), np.zeros(HASHED_WORDS)]
+    """Logistic regression on soft labels.
+
+    The few weights of the votes are solved for exactly. Words then learn from what
+    is left, slowly, since thousands of rare ones could fit single texts.
+    """
+    bits = np.hstack([np.ones((len(votes), 1)), (votes[:, None] >> np.arange(len(VOTERS))) & 1])
     count = max(len(votes), 1)
+    solved = np.zeros(bits.shape[1])
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-bits @ solved))
+        curve = (bits * (chance * (1 - chance))[:, None]).T @ bits / count + 1e-4 * np.eye(len(solved))
+        step = np.linalg.solve(curve, bits.T @ (target - chance) / count - 1e-4 * solved)
+        solved += step * min(1.0, 3.0 / max(np.abs(step).max(), 1e-9))
+    model = Classifier(float(solved[0]), solved[1:], np.zeros(HASHED_WORDS), marked)
+    size = np.zeros(HASHED_WORDS)
     for _ in range(rounds):
         off = (model.score(votes, row, column) - target) / count
-        slopes = [np.array([off.sum()]), off @ bits, np.bincount(column, weights=off[row], minlength=HASHED_WORDS) + 2e-5 * model.words]
-        for size, slope in zip(sizes, slopes, strict=True):
-            size += slope**2
-        steps = [0.3 * slope / np.sqrt(size + 1e-10) for slope, size in zip(slopes, sizes, strict=True)]
-        # Thousands of rare words would fit single texts; they learn far more slowly than the votes.
-        model = Classifier(model.bias - float(steps[0][0]), model.votes - steps[1], model.words - 0.02 * steps[2], marked)
+        slope = np.bincount(column, weights=off[row], minlength=HASHED_WORDS) + 2e-5 * model.words
+        size += slope**2
+        model.words -= WORD_STEP * slope / np.sqrt(size + 1e-10)
     return model
 
 
