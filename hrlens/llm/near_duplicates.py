@@ -17,7 +17,8 @@ Groups may hold millions of copies, so pairs are never listed group by group:
 3. In each band the rest are compared, on their full sets, with the member that
    has the fewest such shingles, which is as a rule the original of the copies.
 4. Members that this left in another component than the band's centre are
-   compared with the members of other components, so no link is lost.
+   compared with those members of other components that share one of their
+   rarest shingles, as any similar set must. So no link is lost.
 
 Components come from links that were confirmed on full sets.
 """
@@ -139,6 +140,31 @@ def _limit(shared: Column, size: Column, other: Column) -> Column:
     return 100 * shared / (size + F.greatest(shared, other) - shared)
 
 
+def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a stray and a member of another component that may be similar enough.
+
+    Shingles are ordered from the rarest to the most frequent among ``members``.
+    If i shingles of a set come before the first one that it shares with another,
+    the two share no more than the rest. Similar pairs therefore meet within a
+    short beginning of both lists, where copies with many changes of their own
+    hold little but these changes.
+    """
+    held = sets.join(members, "doc_id").select("doc_id", "n_shingles", "component", "stray", F.explode("shingles").alias("shingle"))
+    held = stored(held, "open-shingles")
+    held = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "shingle")
+    ordered = held.groupBy("doc_id", "n_shingles", "component", "stray").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered"))
+    first = F.expr(f"slice(ordered, 1, cast(n_shingles - ceil({percent} * n_shingles / 100) + 1 as int))")
+    begins = ordered.select("doc_id", "n_shingles", "component", "stray", F.posexplode(first).alias("place", "entry"))
+    begins = stored(begins.select("doc_id", "n_shingles", "component", "stray", "place", F.col("entry.shingle").alias("shingle")), "rarest-shingles")
+    strays = begins.where("stray").select(
+        "shingle", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("size_a"), F.col("place").alias("place_a")
+    )
+    met = begins.join(strays, "shingle").where("component <> of_a")
+    most = F.least(F.col("n_shingles") - F.col("place"), F.col("size_a") - F.col("place_a"))
+    met = met.where(most * (100 + percent) >= percent * (F.col("n_shingles") + F.col("size_a")))
+    return met.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups the documents of ``docs`` (``doc_id``, ``text``) that are linked by similar texts.
 
@@ -169,24 +195,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     entries = entries.join(sizes.join(alone, "doc_id", "left").select("doc_id", shared.alias("shared")), "doc_id")
     entries = entries.join(smallest, ["band", "value"])
     entries = entries.where(_limit(F.col("shared"), F.col("n_shingles"), F.col("smallest")) >= percent)
-    entries = stored(entries.select("band", "value", "doc_id", (F.col("n_shingles") - F.col("shared")).alias("alone")), "band-members")
+    entries = stored(entries.drop("smallest"), "band-members")
 
-    centres = entries.groupBy("band", "value").agg(F.min_by("doc_id", F.struct("alone", "doc_id")).alias("centre"))
+    fewest_alone = F.struct(F.col("n_shingles") - F.col("shared"), "doc_id")
+    centres = entries.groupBy("band", "value").agg(F.min_by("doc_id", fewest_alone).alias("centre"))
     around = entries.join(centres, ["band", "value"])
     pairs = around.where("doc_id <> centre").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     links = stored(_confirmed(pairs, sets, percent), "links")
     found = connected_components(links, "a", "b")
 
-    # Members that their centre didn't reach, against every member of another component.
     labelled = around.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     middle = found.select(F.col("node").alias("centre"), F.col("component").alias("main"))
-    labelled = labelled.join(middle, "centre", "left").withColumn("main", F.coalesce("main", "centre"))
-    labelled = stored(labelled.select("band", "value", "doc_id", "component", "main", "centre"), "labelled-members")
-    strays = labelled.where("component <> main").select("band", "value", F.col("doc_id").alias("stray"), F.col("component").alias("own"))
-    others = labelled.where("doc_id <> centre").join(strays, ["band", "value"])
-    others = others.where((F.col("component") != F.col("own")) & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("stray"))))
-    rest = others.select(F.least("stray", "doc_id").alias("a"), F.greatest("stray", "doc_id").alias("b")).distinct()
+    labelled = labelled.join(middle, "centre", "left").withColumn("stray", F.col("component") != F.coalesce("main", "centre"))
+    labelled = stored(labelled.select("band", "value", "doc_id", "n_shingles", "component", "stray"), "labelled-members")
+    open_bands = labelled.where("stray").select("band", "value").distinct()
+    open_members = labelled.join(open_bands, ["band", "value"]).groupBy("doc_id", "n_shingles", "component").agg(F.max("stray").alias("stray"))
+    rest = _possible_pairs(open_members, sets, percent)
     more = stored(_confirmed(rest, sets, percent), "links")
     found = connected_components(links.unionByName(more), "a", "b")
 
