@@ -15,11 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.operators.joins import lookup_join
 from hrlens.session import checkpoint_dir, settle
 
-MAX_ROUNDS = 10_000
-
 
 def ancestor_closure(links: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
     """All (node, ancestor, dist) pairs reachable by following ``parent`` links.
@@ -38,16 +35,15 @@ def ancestor_closure(links: DataFrame, node: str = "node", parent: str = "parent
         .distinct()
     )
     closure = frontier
-    for _ in range(MAX_ROUNDS):
-        step = lookup_join(frontier, edges, "anc", "inner").select(
+    while True:
+        step = frontier.join(edges, "anc", "inner").select(
             "node", F.col("next_anc").alias("anc"), (F.col("dist") + 1).alias("dist")
         )
         fresh = step.join(closure.select("node", "anc"), ["node", "anc"], "left_anti")
         fresh = settle(fresh.groupBy("node", "anc").agg(F.min("dist").alias("dist")))
         if fresh.isEmpty():
-            break
+            return closure
         # Every part of the closure is a checkpointed round, so the union
         # itself has a shallow lineage and needs no checkpoint of its own.
         closure = closure.unionByName(fresh)
         frontier = fresh
-    return closure

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hrlens.operators.joins import lookup_join
-from hrlens.session import settle
 
 
 def key_uniqueness(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -117,20 +115,10 @@ def fk_coverage(
     ).select("r.*")
 
 
-def orphans(child: DataFrame, parent_keys: DataFrame, on: str, skewed: bool = False) -> DataFrame:
-    """Child rows whose key matches no parent key; NULL keys count as orphans.
-
-    With ``skewed`` the anti join goes through ``lookup_join`` (broadcast when
-    the parent keys are provably few, salted otherwise). The distinct parent
-    keys are checkpointed first, so the size check and the join read them
-    instead of aggregating the parent table twice.
-    """
+def orphans(child: DataFrame, parent_keys: DataFrame, on: str) -> DataFrame:
+    """Child rows whose key matches no parent key; NULL keys count as orphans."""
     keys = parent_keys.select(on).where(F.col(on).isNotNull()).distinct()
-    keyed = child.where(F.col(on).isNotNull())
-    if skewed:
-        found = lookup_join(keyed, settle(keys), on, "left_anti")
-    else:
-        found = keyed.join(keys, on, "left_anti")
+    found = child.where(F.col(on).isNotNull()).join(keys, on, "left_anti")
     # Rows without a key are orphans by definition and never enter the shuffle.
     return found.select(*child.columns).unionByName(child.where(F.col(on).isNull()))
 

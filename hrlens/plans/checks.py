@@ -17,7 +17,6 @@ from hrlens.functions import vocab as V
 from hrlens.functions.parsing import iso_date, parse_date, parse_int, parse_number, repair_end
 from hrlens.functions.text import map_label, match_key, trimmed
 from hrlens.operators import quality as Q
-from hrlens.operators.joins import lookup_join
 from hrlens.plans.clean import CleanTables, clean_employee_events
 from hrlens.plans.recruiting import DEFAULT_AS_OF
 from hrlens.session import settle
@@ -228,7 +227,7 @@ def applications_by_requisition_status(t: CleanTables) -> DataFrame:
 
 
 def orphan_application_sample(t: CleanTables, n: int = 25) -> DataFrame:
-    return Q.first_rows(Q.orphans(t.applications, t.requisitions, "req_id", skewed=True), n)
+    return Q.first_rows(Q.orphans(t.applications, t.requisitions, "req_id"), n)
 
 
 def orphan_stage_event_sample(t: CleanTables, n: int = 25) -> DataFrame:
@@ -380,8 +379,8 @@ def duplicate_extract_rows(t: CleanTables) -> DataFrame:
     Rows are first grouped by a 64-bit fingerprint, so the one full-table
     shuffle moves eight bytes per row instead of whole (possibly very wide)
     rows. Only fingerprints held by more than one row are kept; they are
-    checkpointed, so the size check of the semi join and the join itself read
-    them instead of shuffling the table again. Rows carrying such a
+    checkpointed, so their total and the semi join read them instead of
+    shuffling the table again. Rows carrying such a
     fingerprint (true repeats plus rare hash collisions) are then compared
     column by column in a second, small shuffle. Every other row is distinct,
     so distinct rows = all rows - rows with a shared fingerprint + distinct
@@ -392,10 +391,9 @@ def duplicate_extract_rows(t: CleanTables) -> DataFrame:
         raw = t.raw(table)
         keyed = raw.withColumn("__fp", row_fingerprint(raw))
         shared = settle(keyed.groupBy("__fp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-        # A fingerprint repeated by a third of all rows is split across tasks
-        # (broadcast or salted semi join) and then collapses map-side.
+        # The rows of a fingerprint that a third of all rows share collapse map-side after the semi join.
         shared_distinct = (
-            lookup_join(keyed, shared.select("__fp"), "__fp", "left_semi")
+            keyed.join(shared.select("__fp"), "__fp", "left_semi")
             .groupBy(*raw.columns)
             .agg(F.count(F.lit(1)).alias("c"))
             .agg(F.count(F.lit(1)).alias("shared_distinct"))

@@ -1,11 +1,7 @@
-"""DuckDB statements of what the jobs compute, used to test them.
-
-Each ``sql/<job>.sql`` file is a query over the clean tables; ``statement``
-prefixes it with the clean-table definitions from ``sql/clean_tables.sql`` so
-the result reads only the raw extracts, registered as views under their
-extract names. These statements are a second, independent formulation of the
-rules (written the naive way, e.g. the backlog as a nested-loop join), so
-agreement with the Spark jobs is meaningful.
+"""DuckDB statements of what some jobs compute, used to test them.
+
+Each ``sql/<job>.sql`` file is a query over the clean tables and raw extracts,
+registered under their names.
 """
 
 from __future__ import annotations
@@ -13,19 +9,11 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-CLEAN_PRELUDE = "clean_tables"
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != CLEAN_PRELUDE)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def statement(name: str) -> str:
-    """The full DuckDB statement for ``name`` over the raw extracts."""
-    prelude = (SQL_DIR / f"{CLEAN_PRELUDE}.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
-    return f"WITH\n{prelude},\nresult__ AS (\n{body}\n)\nSELECT * FROM result__"
-
-
-def statements() -> dict[str, str]:
-    return {name: statement(name) for name in available()}
+    return (SQL_DIR / f"{name}.sql").read_text()

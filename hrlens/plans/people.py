@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlens.operators.joins import lookup_join
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.workforce import TERMINATION
 
@@ -36,12 +35,8 @@ def promotion_level_moves(t: CleanTables) -> DataFrame:
         F.year("event_date").alias("event_year"), "employee_id", "from_job_id", "to_job_id"
     )
     levels = t.jobs.select("job_id", "job_level")
-    joined = lookup_join(
-        promos, levels.withColumnRenamed("job_id", "from_job_id").withColumnRenamed("job_level", "from_level"), "from_job_id"
-    )
-    joined = lookup_join(
-        joined, levels.withColumnRenamed("job_id", "to_job_id").withColumnRenamed("job_level", "to_level"), "to_job_id"
-    )
+    joined = promos.join(levels.withColumnRenamed("job_id", "from_job_id").withColumnRenamed("job_level", "from_level"), "from_job_id", "left")
+    joined = joined.join(levels.withColumnRenamed("job_id", "to_job_id").withColumnRenamed("job_level", "to_level"), "to_job_id", "left")
     return joined.groupBy("event_year", "from_level", "to_level").agg(
         F.count(F.lit(1)).alias("promotions"), F.countDistinct("employee_id").alias("employees")
     )
@@ -290,7 +285,7 @@ def approx_salary_quantiles_by_level(t: CleanTables, accuracy: int = 10_000) ->
     rows = t.snapshots.where(
         (F.col("month_start") == last) & (F.col("is_active_flag") == 1) & F.col("base_salary_usd").isNotNull()
     ).select("job_id", "base_salary_usd")
-    joined = lookup_join(rows, t.jobs.select("job_id", "job_level"), "job_id")
+    joined = rows.join(t.jobs.select("job_id", "job_level"), "job_id", "left")
     q = joined.groupBy("job_level").agg(
         F.count(F.lit(1)).alias("salary_rows"),
         F.percentile_approx("base_salary_usd", [0.25, 0.5, 0.75], accuracy).alias("q"),

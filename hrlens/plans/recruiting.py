@@ -6,9 +6,8 @@ Design notes for scale:
   can hold a tenth of them). Every application-to-requisition join that only
   needs counts first aggregates applications by ``req_id`` (and month or
   source), so the hot key collapses to a handful of rows before any shuffle.
-  Where rows must be kept (the funnel), the join goes through
-  ``lookup_join``, which salts the key when the requisition side is too big
-  to broadcast.
+  Where rows must be kept (the funnel), adaptive execution splits the
+  partition of a hot requisition.
 * The end-of-month backlog is computed from merged open intervals as +1/-1
   deltas and a running sum over the month grid, instead of a requisitions x
   months nested-loop join.
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from hrlens.functions import vocab as V
 from hrlens.functions.bands import band, flag
 from hrlens.functions.parsing import month_of
-from hrlens.operators.joins import lookup_join
 from hrlens.operators.series import month_spine, open_interval_deltas, running_total, with_values
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.workforce import known_regions, region_lookup, zero_filled
@@ -36,7 +34,7 @@ DEFAULT_AS_OF = _dt.date(2025, 12, 31)
 
 def requisitions_with_region(t: CleanTables, *columns: str) -> DataFrame:
     reqs = t.requisitions.select(*dict.fromkeys(("location_id", *columns)))
-    return lookup_join(reqs, region_lookup(t.locations), "location_id", "left")
+    return reqs.join(region_lookup(t.locations), "location_id", "left")
 
 
 def requisition_regions(t: CleanTables) -> DataFrame:
@@ -182,7 +180,7 @@ def applications_with_region(t: CleanTables) -> DataFrame:
     apps = t.applications.where(F.col("candidate_app_id").isNotNull() & F.col("req_id").isNotNull()).select(
         "candidate_app_id", "req_id", "has_accept_flag", "is_hired_flag", "source_clean", "application_date"
     )
-    return lookup_join(apps, requisition_regions(t), "req_id", "inner")
+    return apps.join(requisition_regions(t), "req_id", "inner")
 
 
 def stage_reach(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
@@ -235,9 +233,9 @@ def open_requisition_priority(
 ) -> DataFrame:
     """Every requisition opened since ``start``, labelled and aged as of ``as_of``."""
     reqs = t.requisitions.where(F.col("opened_date").isNotNull() & (F.col("opened_date") >= F.lit(start)))
-    reqs = lookup_join(reqs, t.departments.select("department_id", "department_name_clean", "org_group"), "department_id")
-    reqs = lookup_join(reqs, t.locations.select("location_id", "region", "location_name_clean"), "location_id")
-    reqs = lookup_join(reqs, t.jobs.select("job_id", "job_title_clean", "job_level"), "job_id")
+    reqs = reqs.join(t.departments.select("department_id", "department_name_clean", "org_group"), "department_id", "left")
+    reqs = reqs.join(t.locations.select("location_id", "region", "location_name_clean"), "location_id", "left")
+    reqs = reqs.join(t.jobs.select("job_id", "job_title_clean", "job_level"), "job_id", "left")
     age = F.datediff(F.lit(as_of), F.col("opened_date"))
     return reqs.select(
         "req_id",

@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlens.operators.joins import lookup_join
 from hrlens.operators.series import OPEN_END, open_interval_deltas
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.insights import funnel_stage_frame
@@ -163,7 +162,7 @@ def offer_acceptance_by_department(t: CleanTables) -> DataFrame:
         F.sum("offers").cast("long").alias("offers"), F.sum("accepts").cast("long").alias("accepts")
     )
     names = t.departments.groupBy("department_id").agg(F.min("department_name_clean").alias("department_name_clean"))
-    out = lookup_join(per_dept, names, "department_id", "left")
+    out = per_dept.join(names, "department_id", "left")
     return out.select(
         "department_id",
         "offer_year",
@@ -179,7 +178,7 @@ def approx_time_to_fill_quantiles(t: CleanTables, accuracy: int = 10_000) -> Dat
     closed = t.requisitions.where(
         (F.col("req_status_clean") == "Closed") & F.col("time_to_fill_days").isNotNull()
     ).select("location_id", "closed_date", "time_to_fill_days")
-    joined = lookup_join(closed, region_lookup(t.locations), "location_id", "left")
+    joined = closed.join(region_lookup(t.locations), "location_id", "left")
     q = joined.groupBy("region", F.year("closed_date").alias("closed_year")).agg(
         F.count(F.lit(1)).alias("closed_reqs"),
         F.percentile_approx("time_to_fill_days", [0.5, 0.9], accuracy).alias("q"),
@@ -256,7 +255,7 @@ def open_requisition_pipeline(
         .agg(F.max("last_stage_date").alias("last_stage_date"))
     )
     region = region_lookup(t.locations)
-    out = lookup_join(reqs, region, "location_id", "left")
+    out = reqs.join(region, "location_id", "left")
     out = out.join(counts, "req_id", "left").join(activity, "req_id", "left")
     zero = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["in_process_apps", *PIPELINE_STAGES, "at_other_stage"]]
     return out.select(

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key is split even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -75,7 +77,7 @@ def settle(df: DataFrame) -> DataFrame:
 
     The plan is held in memory only while the checkpoint is written, so it
     runs once instead of twice; afterwards readers use the checkpoint files,
-    so neither a lost executor nor a second use of the result (a size check,
+    so neither a lost executor nor a second use of the result (a total,
     then a join) recomputes the plan that produced it.
     """
     checkpoint_dir(df.sparkSession)

@@ -8,8 +8,7 @@ filtered here; the cleaning jobs do that.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEPARTMENTS = "dim_department"
@@ -26,10 +25,6 @@ FACTS = (SNAPSHOTS, EMPLOYEE_EVENTS, REQUISITIONS, APPLICATIONS, STAGE_EVENTS)
 ALL_EXTRACTS = DIMENSIONS + FACTS
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
 def extract_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
@@ -37,17 +32,19 @@ def extract_path(folder: str, name: str, fmt: str = "parquet") -> str:
 def read_extract(spark: SparkSession, folder: str, name: str, fmt: str | None = None) -> DataFrame:
     """Reads one extract by name.
 
-    ``fmt`` is ``parquet`` or ``csv``; when omitted, a local Parquet file is
-    preferred and a CSV file with a header is the fallback. CSV columns are all
+    ``fmt`` is ``parquet`` or ``csv``; when omitted, Spark looks for Parquet
+    first, on whatever storage the folder is, then for CSV with a header. CSV values
+    may hold line breaks, and quotes written twice. CSV columns are all
     read as text (no inference), so identifiers such as ``007`` and the region
     ``NA`` keep their exact spelling.
     """
-    if fmt is None:
-        fmt = "parquet" if _exists(extract_path(folder, name, "parquet")) else "csv"
-    path = extract_path(folder, name, fmt)
-    if fmt == "csv":
-        return spark.read.csv(path, header=True, inferSchema=False, mode="PERMISSIVE")
-    return spark.read.parquet(path)
+    if fmt != "csv":
+        try:
+            return spark.read.parquet(extract_path(folder, name, "parquet"))
+        except AnalysisException as missing:
+            if fmt == "parquet" or missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return spark.read.csv(extract_path(folder, name, "csv"), header=True, inferSchema=False, multiLine=True, escape='"')
 
 
 def read_extracts(spark: SparkSession, folder: str, names=ALL_EXTRACTS, fmt: str | None = None) -> dict:

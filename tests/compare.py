@@ -19,8 +19,11 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str, clean: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Runs ``sql`` over the extracts in ``folder`` and the ``clean`` tables (Arrow tables by name)."""
     con = duckdb.connect()
+    for name, table in (clean or {}).items():
+        con.register(name, table)
     for name in ALL_EXTRACTS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.execute(sql)
@@ -52,10 +55,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def diff(spark_df, sql: str, folder: str, limit: int = 5) -> str:
+def diff(spark_df, sql: str, folder: str, clean: dict | None = None, limit: int = 5) -> str:
     """Empty string when equal; otherwise a short description of the difference."""
     s_cols, s_rows = spark_rows(spark_df)
-    d_cols, d_rows = duckdb_rows(sql, folder)
+    d_cols, d_rows = duckdb_rows(sql, folder, clean)
     if s_cols != d_cols:
         return f"columns differ: spark={s_cols} duckdb={d_cols}"
     a, b = normalise(s_rows), normalise(d_rows)

@@ -12,9 +12,18 @@ from hrlens.plans import duckdb_statements
 NAMES = duckdb_statements.available()
 
 
+@pytest.fixture(scope="module")
+def clean_tables(spark):
+    """The clean tables of each scale, as Spark writes them."""
+    return {
+        scale: {name: df.toArrow() for name, df in jobs.tables(spark, folder(scale)).all_clean().items()}
+        for scale in ("odd", "sf0.01")
+    }
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_statement(spark, name, scale):
+def test_job_matches_statement(spark, clean_tables, name, scale):
     where = folder(scale)
     result = getattr(jobs, name)(spark, where)
-    assert diff(result, duckdb_statements.statement(name), where) == ""
+    assert diff(result, duckdb_statements.statement(name), where, clean_tables[scale]) == ""

@@ -9,41 +9,15 @@ import pytest
 from compare import normalise
 from pyspark.sql import functions as F
 
-from hrlens.operators.joins import bounded_values, has_at_most, lookup_join, salted_join
+from hrlens.operators.quality import orphans
 from hrlens.operators.series import open_interval_deltas, running_total
 
 
-def skewed_facts(spark):
-    # Made-up applications: one hot requisition holds a third of the rows, some keys are null.
-    rows = [(f"A{i}", "HOT" if i % 3 == 0 else (None if i % 17 == 0 else f"R{i % 50}")) for i in range(3000)]
-    facts = spark.createDataFrame(rows, "app string, req string")
-    lookup = spark.createDataFrame(
-        [("HOT", "NA"), ("HOT", "EMEA")] + [(f"R{i}", "APAC") for i in range(0, 50, 2)], "req string, region string"
-    )
-    return facts, lookup
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, how):
-    facts, lookup = skewed_facts(spark)
-    plain = facts.join(lookup, "req", how)
-    salted = salted_join(facts, lookup, "req", how, salt_buckets=7)
-    assert normalise(salted.select(*plain.columns).collect()) == normalise(plain.collect())
-
-
-def test_lookup_join_falls_back_to_salting_beyond_the_bound(spark):
-    facts, lookup = skewed_facts(spark)
-    assert not has_at_most(lookup, 5) and has_at_most(lookup, 1000)
-    small = lookup_join(facts, lookup, "req", "left", max_broadcast_rows=1000)
-    big = lookup_join(facts, lookup, "req", "left", max_broadcast_rows=5)
-    assert normalise(big.select(*small.columns).collect()) == normalise(small.collect())
-
-
-def test_bounded_values_refuses_too_many(spark):
-    df = spark.range(20).select(F.col("id").cast("string").alias("v"))
-    assert sorted(bounded_values(df, "v", 20)) == sorted(str(i) for i in range(20))
-    with pytest.raises(ValueError):
-        bounded_values(df, "v", 19)
+def test_join_keeps_every_row_of_a_key_repeated_in_identical_rows(spark):
+    # Made-up applications: identical rows share one requisition.
+    apps = spark.createDataFrame([("R1",)] * 5000 + [("R2",), (None,)], "req_id string")
+    reqs = spark.createDataFrame([("R1",)], "req_id string")
+    assert orphans(apps, reqs, "req_id").count() == 2
 
 
 def month(i: int) -> dt.date:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from hrlens import session
+from hrlens.sources.extracts import read_extract
 
 
 class StubContext:
@@ -57,3 +58,16 @@ def test_local_session_without_setting_gets_one_private_folder():
 def test_warehouse_setting_overrides_location():
     spark = StubSession("local[2]", {session.WAREHOUSE_CONF: "/data/warehouse"})
     assert session.warehouse_dir(spark) == "/data/warehouse"
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_extracts_are_read_by_url_whatever_their_format(spark, tmp_path, fmt):
+    # Made-up exit note with a line break and quotes.
+    note = 'left for a "better" offer,\nas she said'
+    df = spark.createDataFrame([("V1", note)], "event_id string, termination_reason string")
+    where = f"file://{tmp_path}"
+    if fmt == "csv":
+        df.write.csv(f"{where}/fct_employee_events.csv", header=True, escape='"')
+    else:
+        df.write.parquet(f"{where}/fct_employee_events.parquet")
+    assert [tuple(row) for row in read_extract(spark, where, "fct_employee_events").collect()] == [("V1", note)]
