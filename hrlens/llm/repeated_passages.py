@@ -30,7 +30,7 @@ from hrlens.llm.storage import stored
 from hrlens.llm.words import find_words, mix, slices, windows
 
 WINDOW = 35
-SEED = 12
+SEED = 8
 # A minimiser with more stretches than this is counted window by window.
 BUCKET_STRETCHES = 5_000
 
