@@ -40,7 +40,7 @@ BLOCK_BITS = 1 << 19
 PRIOR_WEIGHT = 300.0
 FREQUENT_SHARE = 1e-6
 # A task sends its counts on when it holds this many n-grams.
-HELD_COUNTS = 3_000_000
+HELD_COUNTS = 1_500_000
 
 # The end of a text counts as a word. No word has this hash but by chance.
 END = np.uint64(0x5851F42D4C957F2D)
