@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from hrlens.plans import recruiting, workforce
+from hrlens.plans import checks, recruiting, workforce
 from hrlens.plans.clean import CleanTables
 
 JAN, FEB, MAR = (dt.date(2024, month, 1) for month in (1, 2, 3))
@@ -141,3 +141,12 @@ def test_funnel_stages(company):
 def test_requisition_ageing_at_a_given_date(company):
     out = recruiting.open_requisition_priority(company, start=JAN, as_of=MAR)
     assert rows(out, "req_id", "req_age_days", "req_age_bucket", "is_currently_open_by_dates") == {("R1", 51, "31-60", 0), ("R2", 30, "0-30", 1)}
+
+
+def test_unrecognised_event_types_are_listed_as_written(company, spark):
+    schema, events = EXTRACTS["fct_employee_events"]
+    # Made-up events: one type outside the vocabulary, one missing.
+    odd = [("V5", "E1", "2024-02-01", " LOA", *[None] * 6), ("V6", "E1", "2024-02-02", None, *[None] * 6)]
+    tables = CleanTables.from_frames({"fct_employee_events": spark.createDataFrame([*events, *odd], schema)})
+    found = rows(checks.unrecognised_event_rows(tables), "event_id", "raw_event_type")
+    assert found == {("V5", " LOA"), ("V6", None)}
