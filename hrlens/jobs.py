@@ -3,8 +3,8 @@
 ``folder`` holds the raw extracts (``<folder>/<extract>.parquet`` or
 ``.csv``). Every job reads the raw extracts, cleans them lazily and returns a
 DataFrame; jobs that store tables also write them (see ``hrlens.plans.pipeline``).
-Reporting parameters use the library defaults: reporting floor 2023-03-01 and
-ageing date 2025-12-31.
+Jobs that depend on dates take them as ``start`` (the reporting floor), ``as_of``
+(the ageing date) and ``month``, with the library's defaults.
 """
 
 from __future__ import annotations
@@ -90,20 +90,22 @@ def attrition_drivers_region(spark: SparkSession, folder: str) -> DataFrame:
     return W.attrition_drivers_region(tables(spark, folder))
 
 
-def recruiting_monthly_region(spark: SparkSession, folder: str) -> DataFrame:
-    return R.recruiting_monthly_region(tables(spark, folder))
+def recruiting_monthly_region(spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START) -> DataFrame:
+    return R.recruiting_monthly_region(tables(spark, folder), start)
 
 
-def source_quality_region(spark: SparkSession, folder: str) -> DataFrame:
-    return R.source_quality_region(tables(spark, folder))
+def source_quality_region(spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START) -> DataFrame:
+    return R.source_quality_region(tables(spark, folder), start)
 
 
-def funnel_stages_region(spark: SparkSession, folder: str) -> DataFrame:
-    return R.funnel_stages_region(tables(spark, folder))
+def funnel_stages_region(spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START) -> DataFrame:
+    return R.funnel_stages_region(tables(spark, folder), start)
 
 
-def open_requisition_priority(spark: SparkSession, folder: str) -> DataFrame:
-    return R.open_requisition_priority(tables(spark, folder))
+def open_requisition_priority(
+    spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START, as_of: datetime.date = R.DEFAULT_AS_OF
+) -> DataFrame:
+    return R.open_requisition_priority(tables(spark, folder), start, as_of)
 
 
 # Validation
@@ -346,20 +348,45 @@ def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return PL.run_quality_suite(spark, tables(spark, folder), _store(spark, folder))
 
 
-def publish_dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.publish_dashboard_datasets(spark, tables(spark, folder), _store(spark, folder))
+def publish_dashboard_datasets(
+    spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START, as_of: datetime.date = R.DEFAULT_AS_OF
+) -> DataFrame:
+    return PL.publish_dashboard_datasets(spark, tables(spark, folder), _store(spark, folder), start, as_of)
 
 
-def refresh_hr_reporting(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.refresh_hr_reporting(spark, _raw_reader(spark, folder), _store(spark, folder))
+def refresh_hr_reporting(
+    spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START, as_of: datetime.date = R.DEFAULT_AS_OF
+) -> DataFrame:
+    return PL.refresh_hr_reporting(spark, _raw_reader(spark, folder), _store(spark, folder), start, as_of)
 
 
 LOAD_MONTH = datetime.date(2025, 12, 1)
 
 
-def load_snapshot_month(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{_store(spark, folder).root}/{PL.MONTHLY_SNAPSHOT_TABLE}"
-    return PL.load_snapshot_month(spark, _raw_reader(spark, folder), path, LOAD_MONTH)
+def load_snapshot_month(spark: SparkSession, folder: str, month: datetime.date = LOAD_MONTH) -> DataFrame:
+    return PL.load_snapshot_month(spark, _raw_reader(spark, folder), _store(spark, folder), month)
+
+
+def build_deduplicated_layer(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.build_deduplicated_layer(spark, tables(spark, folder), _store(spark, folder))
+
+
+def load_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the CSV exports in ``folder`` as the raw tables and describes what was stored."""
+    store = _store(spark, folder)
+    PL.load_raw_extracts(spark, lambda name: read_extract(spark, folder, name, "csv"), store)
+    return PL.column_profile(store)
+
+
+def show_published_dataset(spark: SparkSession, folder: str, dataset: str = "workforce_monthly_region") -> DataFrame:
+    """A dataset as it was last published for ``folder``, in display order."""
+    return PL.read_dataset(_store(spark, folder), dataset)
+
+
+def read_published_dataset(spark: SparkSession, folder: str, dataset: str = "workforce_monthly_region") -> DataFrame:
+    """Publishes the datasets, then reads one back."""
+    publish_dashboard_datasets(spark, folder)
+    return show_published_dataset(spark, folder, dataset)
 
 
 # Streams. Each keeps its checkpoint and result under the stored-table folder,
@@ -369,6 +396,8 @@ def load_snapshot_month(spark: SparkSession, folder: str) -> DataFrame:
 # Bumped whenever a stream's query changes shape, so a restart never tries to
 # resume from state written by an incompatible earlier query.
 STREAM_LAYOUT = "v1"
+# Table with the number of stage events that had no id.
+NULL_ID_COUNT = f"streams/{STREAM_LAYOUT}/stage_event_dedup/null_id_count"
 
 
 def _stream_root(spark: SparkSession, folder: str, job: str) -> tuple[TableStore, str]:
@@ -377,9 +406,11 @@ def _stream_root(spark: SparkSession, folder: str, job: str) -> tuple[TableStore
 
 
 def stream_stage_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    _, root = _stream_root(spark, folder, "stage_event_dedup")
+    store, root = _stream_root(spark, folder, "stage_event_dedup")
     feed = S.read_feed(spark, folder, STAGE_EVENTS)
-    return S.stream_stage_event_dedup(feed, f"{root}/table", f"{root}/null_ids", f"{root}/checkpoint")
+    unique = S.stream_stage_event_dedup(feed, f"{root}/table", f"{root}/null_ids", f"{root}/checkpoint")
+    store.write(S.null_id_rows(spark, f"{root}/null_ids"), NULL_ID_COUNT)
+    return unique
 
 
 def stream_employee_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,3 +462,21 @@ def open_requisition_pipeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_team_attrition(spark: SparkSession, folder: str) -> DataFrame:
     return P.manager_team_attrition(tables(spark, folder))
+
+
+def headcount_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return W.headcount_bridge(tables(spark, folder))
+
+
+def application_stage_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return R.application_stage_timeline(tables(spark, folder))
+
+
+def requisition_fill_curve(spark: SparkSession, folder: str, as_of: datetime.date = R.DEFAULT_AS_OF) -> DataFrame:
+    return R.requisition_fill_curve(tables(spark, folder), as_of)
+
+
+def requisition_backlog_ageing(
+    spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START, as_of: datetime.date = R.DEFAULT_AS_OF
+) -> DataFrame:
+    return R.requisition_backlog_ageing(tables(spark, folder), start, as_of)

@@ -10,8 +10,9 @@ reported, never fatal: bad rows stay in and flow on.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hrlens.functions.parsing import iso_date
@@ -23,13 +24,15 @@ from hrlens.plans.clean import CLEANERS, CleanTables, clean_employee_snapshots
 from hrlens.plans.recruiting import DEFAULT_AS_OF, DEFAULT_START
 from hrlens.sources.extracts import ALL_EXTRACTS, SNAPSHOTS
 from hrlens.sources.catalog import register_all
-from hrlens.sources.store import PartitionedTable, TableStore
+from hrlens.session import settle
+from hrlens.sources.store import TableStore
 
 RAW_AREA = "raw"
 CLEAN_AREA = "clean"
 QUALITY_AREA = "quality"
 DATASET_AREA = "datasets"
-MONTHLY_SNAPSHOT_TABLE = "clean_employee_snapshots_by_month"
+DEDUPLICATED_AREA = "deduplicated"
+QUARANTINE_AREA = "quarantine"
 
 
 def _result(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -168,9 +171,24 @@ def register_published(store: TableStore) -> list[str]:
 
 
 def read_dataset(store: TableStore, name: str) -> DataFrame:
-    """A published dataset in its display order."""
-    order = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in DISPLAY_ORDER[name]]
-    return store.read(f"{DATASET_AREA}/{name}").orderBy(*order)
+    """A published dataset in its display order, nulls first, with each row's ``display_position`` from 1.
+
+    The sorted rows are numbered within their partitions, and each partition
+    starts where the one before it ends, so no task holds the whole dataset.
+    """
+    if name not in DISPLAY_ORDER:
+        raise ValueError(f"no dataset named {name}; there are {', '.join(DISPLAY_ORDER)}")
+    order = [F.desc_nulls_first(c[1:]) if c.startswith("-") else F.asc_nulls_first(c) for c in DISPLAY_ORDER[name]]
+    stored = store.read(f"{DATASET_AREA}/{name}")
+    numbered = settle(stored.orderBy(*order).withColumn("row_number", F.monotonically_increasing_id()))
+    # The id holds the partition's number above its lowest 33 bits, and the row's place in it below.
+    numbered = numbered.withColumn("slice", F.shiftright("row_number", 33))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = numbered.groupBy("slice").agg(F.count(F.lit(1)).alias("rows"))
+    starts = slices.select("slice", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    place = F.col("row_number") - F.shiftleft("slice", 33)
+    placed = numbered.join(starts, "slice").select((F.col("start") + place + 1).alias("display_position"), *stored.columns)
+    return placed.orderBy("display_position")
 
 
 def refresh_hr_reporting(
@@ -193,14 +211,82 @@ def refresh_hr_reporting(
     return _result(spark, rows, "stage string, name string, rows_written bigint")
 
 
-def load_snapshot_month(spark: SparkSession, read_raw, table_path: str, month: _dt.date) -> DataFrame:
-    """Cleans one month of the raw snapshot and replaces only that month's part of the table.
+def load_snapshot_month(spark: SparkSession, read_raw, store: TableStore, month: _dt.date) -> DataFrame:
+    """Cleans one month of the raw snapshot and replaces only that month of the stored clean snapshot table.
 
-    A rerun for the same month replaces the part instead of adding to it, a
+    A rerun for the same month replaces its rows instead of adding to them, a
     month with no raw rows becomes empty, and other months are never touched.
     """
-    raw = read_raw(SNAPSHOTS)
-    month_rows = raw.where(iso_date(F.col("month_start")) == F.lit(month))
-    table = PartitionedTable(spark, table_path, "month_start")
-    written = table.replace_part(clean_employee_snapshots(month_rows), month)
+    month_rows = read_raw(SNAPSHOTS).where(iso_date(F.col("month_start")) == F.lit(month))
+    table = f"{CLEAN_AREA}/clean_employee_snapshots"
+    written = store.replace_part(clean_employee_snapshots(month_rows), table, "month_start", month)
     return _result(spark, [(month, written)], "month date, rows_written bigint")
+
+
+def column_profile(store: TableStore) -> DataFrame:
+    """Rows, values, blanks and characters of every column of the stored raw tables, to compare with their source."""
+    profiles = []
+    for name in ALL_EXTRACTS:
+        table = store.read(f"{RAW_AREA}/{name}")
+        columns = []
+        for column in table.columns:
+            text = F.col(column).cast("string")
+            columns.append(
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    F.count(F.lit(1)).alias("rows_written"),
+                    F.count(text).alias("non_null_values"),
+                    F.count_if(text == "").alias("blank_values"),
+                    F.coalesce(F.sum(F.char_length(text)), F.lit(0)).cast("bigint").alias("characters"),
+                )
+            )
+        profiles.append(table.agg(F.array(*columns).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+# Key of each clean fact table.
+FACT_KEYS = {
+    "clean_employee_snapshots": ["employee_id", "month_start"],
+    "clean_employee_events": ["event_id"],
+    "clean_requisitions": ["req_id"],
+    "clean_applications": ["candidate_app_id"],
+    "clean_stage_events": ["stage_event_id"],
+}
+
+
+def judged_rows(table: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct rows of ``table`` with their number of ``copies`` and the ``reason`` not to trust them, if any.
+
+    A row is untrusted when a part of its key is missing, or when different
+    rows share its key: nothing says which of them is right.
+    """
+    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("copies"))
+    missing = reduce(lambda a, b: a | b, [F.coalesce(F.col(c).cast("string"), F.lit("")) == "" for c in keys])
+    rows = settle(rows.withColumn("keyless", missing))
+    shared = rows.where(~F.col("keyless")).groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
+    reason = F.when(F.col("keyless"), "missing key").when(F.col("versions").isNotNull(), "conflicting rows")
+    return rows.join(shared, keys, "left").select(*table.columns, "copies", reason.alias("reason"))
+
+
+def build_deduplicated_layer(spark: SparkSession, tables: CleanTables, store: TableStore) -> DataFrame:
+    """Stores every clean fact table with one row per key, and apart from it the rows that can't be trusted."""
+    found = []
+    for name, keys in FACT_KEYS.items():
+        rows = settle(judged_rows(tables.table(name), keys))
+        kept = rows.where(F.col("reason").isNull()).drop("copies", "reason")
+        store.write(kept, f"{DEDUPLICATED_AREA}/{name}")
+        untrusted = rows.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(name))
+        store.write(untrusted.drop("copies"), f"{QUARANTINE_AREA}/{name}")
+        counts = rows.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
+            F.count_if(F.col("reason") == "missing key"),
+            F.count_if(F.col("reason") == "conflicting rows"),
+            F.count_if(F.col("reason").isNull()),
+        )
+        found.append((name, *counts.first()))
+    return _result(
+        spark,
+        found,
+        "table_name string, rows_read bigint, repeated_rows bigint, missing_key_rows bigint, conflicting_rows bigint, rows_kept bigint",
+    )

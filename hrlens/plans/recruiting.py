@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlens.functions import vocab as V
@@ -260,3 +260,105 @@ def open_requisition_priority(
             "is_currently_open_by_dates"
         ),
     )
+
+
+def requisition_backlog_ageing(
+    t: CleanTables, start: _dt.date = DEFAULT_START, as_of: _dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Open requisitions and their age per department at every month end up to ``as_of``, and at ``as_of``.
+
+    Only requisitions opened since ``start`` count, open by their dates
+    whatever their status. Rows that repeat a requisition in a department count
+    once, from the earliest opening. A requisition is repeated only for the
+    dates at which it was open.
+    """
+    month_ends = F.transform(
+        F.sequence(F.trunc(F.lit(start), "month"), F.lit(as_of), F.expr("interval 1 month")), F.last_day
+    )
+    dates = F.array_append(F.filter(month_ends, lambda day: day < F.lit(as_of)), F.lit(as_of))
+    opened, closed = F.col("opened_date"), F.col("closed_date")
+    reqs = t.requisitions.where((F.col("req_id") != "") & opened.between(F.lit(start), F.lit(as_of)))
+    reqs = reqs.select("req_id", "department_id", "opened_date", "closed_date").distinct()
+    open_at = F.filter(dates, lambda day: (day >= opened) & (closed.isNull() | (closed > day)))
+    held = reqs.select("req_id", "department_id", "opened_date", F.explode(open_at).alias("as_of_date"))
+    held = held.groupBy("as_of_date", "department_id", "req_id").agg(F.min("opened_date").alias("opened_date"))
+    age = F.datediff("as_of_date", "opened_date")
+    ages = held.groupBy("as_of_date", "department_id").agg(
+        F.count(F.lit(1)).alias("open_reqs"),
+        F.avg(age).alias("avg_age_days"),
+        F.max(age).alias("max_age_days"),
+        F.count_if(age <= 30).alias("aged_0_30"),
+        F.count_if(age.between(31, 60)).alias("aged_31_60"),
+        F.count_if(age.between(61, 90)).alias("aged_61_90"),
+        F.count_if(age > 90).alias("aged_over_90"),
+    )
+    names = t.departments.groupBy("department_id").agg(F.min("department_name_clean").alias("department_name_clean"))
+    measures = [c for c in ages.columns if c not in ("as_of_date", "department_id")]
+    return ages.join(names, "department_id", "left").select("as_of_date", "department_id", "department_name_clean", *measures)
+
+
+FILL_DAYS = (30, 60, 90, 120, 180)
+
+
+def requisition_fill_curve(t: CleanTables, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of requisitions filled within 30 to 180 days per region, by the Kaplan-Meier estimate.
+
+    Requisitions that are still open, or were cancelled, count as long as they
+    were watched. They are summed per region and number of days first, so the
+    running counts go over days and not over requisitions.
+    """
+    status, closed = F.col("req_status_clean"), F.col("closed_date")
+    reqs = requisitions_with_region(t, "req_id", "opened_date", "closed_date", "req_status_clean").drop("location_id")
+    reqs = reqs.where(F.col("region").isNotNull() & (F.col("opened_date") <= F.lit(as_of))).distinct()
+    reqs = reqs.where(closed.isNotNull() | ~F.coalesce(status.isin("Closed", "Cancelled"), F.lit(False)))
+    watched = F.datediff(F.least(closed, F.lit(as_of)), "opened_date")
+    days = reqs.groupBy("region", watched.alias("days")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if((status == "Closed") & (closed <= F.lit(as_of))).alias("filled")
+    )
+    longest_first = Window.partitionBy("region").orderBy(F.desc("days"))
+    days = days.withColumn("at_risk", F.sum("ended").over(longest_first))
+    days = days.withColumn("within_days", F.explode(F.array(*map(F.lit, FILL_DAYS))))
+    left = F.when((F.col("days") <= F.col("within_days")) & (F.col("filled") > 0), 1 - F.col("filled") / F.col("at_risk"))
+    return days.groupBy("region", "within_days").agg(
+        F.sum("ended").alias("requisitions"), (1 - F.coalesce(F.product(left), F.lit(1.0))).alias("share_filled")
+    )
+
+
+# Date column of each funnel stage after the application.
+STAGE_DATES = {
+    "Phone Screen": "phone_screen_date",
+    "Interview": "interview_date",
+    "Final Interview": "final_interview_date",
+    "Offer": "offer_stage_date",
+    "Hired": "hired_stage_date",
+}
+
+
+def application_stage_timeline(t: CleanTables) -> DataFrame:
+    """When each application first entered every funnel stage, which ones it skipped, and how long it took.
+
+    Both tables are summed per application before they meet. Events of stages
+    outside the funnel, and of unknown applications, are left out.
+    """
+    apps = t.applications.where(F.col("candidate_app_id") != "").groupBy("candidate_app_id")
+    stage, order = F.col("stage_name_clean"), F.col("stage_order")
+    events = t.stages.where(order != V.UNKNOWN_STAGE_ORDER).groupBy("candidate_app_id")
+    entered = events.agg(
+        F.min(F.when(stage == "Application", F.col("stage_date"))).alias("application_stage_date"),
+        *[F.min(F.when(stage == name, F.col("stage_date"))).alias(column) for name, column in STAGE_DATES.items()],
+        F.max(order).alias("furthest"),
+        F.count_distinct(F.when(order > 1, order)).alias("later_stages"),
+    )
+    joined = apps.agg(F.min("application_date").alias("application_date")).join(entered, "candidate_app_id", "left")
+    joined = joined.withColumn("applied_date", F.coalesce("application_date", "application_stage_date"))
+    later = list(STAGE_DATES.values())
+    dates = F.array_compact(F.array("applied_date", *later))
+    return joined.select(
+        "candidate_app_id",
+        "applied_date",
+        *later,
+        F.coalesce("furthest", F.lit(1)).alias("furthest_stage_order"),
+        F.coalesce(F.col("furthest") - 1 - F.col("later_stages"), F.lit(0)).cast("int").alias("skipped_stages"),
+        F.datediff(F.greatest(*later), "applied_date").alias("days_in_funnel"),
+        flag(dates == F.array_sort(dates)).alias("dates_in_order"),
+    )

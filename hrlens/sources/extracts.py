@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEPARTMENTS = "dim_department"
 LOCATIONS = "dim_location"
@@ -23,6 +24,10 @@ STAGE_EVENTS = "fct_candidate_stage_events"
 DIMENSIONS = (DEPARTMENTS, LOCATIONS, JOBS)
 FACTS = (SNAPSHOTS, EMPLOYEE_EVENTS, REQUISITIONS, APPLICATIONS, STAGE_EVENTS)
 ALL_EXTRACTS = DIMENSIONS + FACTS
+# Integer columns; all others are text.
+DIMENSION_KEYS = {DEPARTMENTS: "department_id", LOCATIONS: "location_id", JOBS: "job_id"}
+# Stands for a missing CSV value while it is read, so that it differs from a blank one.
+MISSING = "\u0001missing\u0001"
 
 
 def extract_path(folder: str, name: str, fmt: str = "parquet") -> str:
@@ -34,9 +39,10 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str | None =
 
     ``fmt`` is ``parquet`` or ``csv``; when omitted, Spark looks for Parquet
     first, on whatever storage the folder is, then for CSV with a header. CSV values
-    may hold line breaks, and quotes written twice. CSV columns are all
-    read as text (no inference), so identifiers such as ``007`` and the region
-    ``NA`` keep their exact spelling.
+    may hold line breaks, and quotes written twice; nothing between separators
+    is null, two quotes are a blank. Only the dimensions' own keys become
+    integers, so identifiers such as ``007`` and the region ``NA`` keep their
+    exact spelling.
     """
     if fmt != "csv":
         try:
@@ -44,7 +50,11 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str | None =
         except AnalysisException as missing:
             if fmt == "parquet" or missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-    return spark.read.csv(extract_path(folder, name, "csv"), header=True, inferSchema=False, multiLine=True, escape='"')
+    rows = spark.read.csv(
+        extract_path(folder, name, "csv"), header=True, inferSchema=False, multiLine=True, escape='"', nullValue=MISSING
+    )
+    key = DIMENSION_KEYS.get(name)
+    return rows.withColumn(key, F.col(key).cast("bigint")) if key else rows
 
 
 def read_extracts(spark: SparkSession, folder: str, names=ALL_EXTRACTS, fmt: str | None = None) -> dict:

@@ -1,4 +1,4 @@
-"""Stored tables that are replaced whole.
+"""Stored tables that are replaced whole, or one part at a time.
 
 Each write of a table goes to a fresh version folder
 ``<root>/<name>/data/<version>``. Once Spark has committed every task of
@@ -14,25 +14,17 @@ library never deletes data it did not create in the same run.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 DATA_FOLDER = "data"
 COMMIT_FOLDER = "commits"
-
-
-def _join(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
-
-
-def new_version() -> str:
-    """A version name that sorts by creation time."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+# ``part_column`` and ``part`` are null for a version that replaces the whole table.
+COMMIT_SCHEMA = "number bigint, version string, rows bigint, part_column string, part string"
 
 
 class TableStore:
@@ -43,79 +35,59 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def table_path(self, name: str) -> str:
-        return _join(self.root, name)
+        return f"{self.root}/{name}"
 
-    def latest_version(self, name: str) -> str | None:
+    def _commits(self, name: str) -> list[Row]:
+        """One row per write of the table, oldest first."""
         try:
-            commits = self.spark.read.parquet(_join(self.table_path(name), COMMIT_FOLDER))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return commits.agg(F.max("version")).first()[0]
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.table_path(name)}/{COMMIT_FOLDER}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return commits.orderBy("number", "version").collect()
 
     def exists(self, name: str) -> bool:
-        return self.latest_version(name) is not None
+        return bool(self._commits(name))
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
-        """Writes ``df`` as the new version of ``name`` and returns its row count.
+    def write(self, df: DataFrame, name: str) -> int:
+        """Writes ``df`` as the new content of ``name`` and returns its row count."""
+        return self._add(df, name, None, None)
 
-        The count is observed while writing, so the data is computed once.
-        """
-        version = new_version()
-        observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
+    def replace_part(self, df: DataFrame, name: str, column: str, value) -> int:
+        """Writes ``df`` in place of the rows of ``name`` whose ``column`` is ``value``; no rows empty that part."""
+        return self._add(df, name, column, str(value))
+
+    def _add(self, df: DataFrame, name: str, column: str | None, part: str | None) -> int:
+        """The rows are counted while they are written, so the data is computed once."""
+        number = max((commit.number for commit in self._commits(name)), default=0) + 1
+        version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        observation = Observation(f"write-{version}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(_join(self.table_path(name), DATA_FOLDER, version))
+        observed.write.parquet(f"{self.table_path(name)}/{DATA_FOLDER}/{version}")
         rows = int(observation.get["rows"])
-        record = self.spark.createDataFrame([(version, rows)], "version string, rows bigint")
-        record.coalesce(1).write.mode("append").parquet(_join(self.table_path(name), COMMIT_FOLDER))
+        record = self.spark.createDataFrame([(number, version, rows, column, part)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.table_path(name)}/{COMMIT_FOLDER}")
         return rows
 
     def read(self, name: str) -> DataFrame:
-        version = self.latest_version(name)
-        if version is None:
+        """The last whole version of the table, with the parts that were replaced since."""
+        whole, parts = None, {}
+        for commit in self._commits(name):
+            if commit.part_column is None:
+                whole, parts = commit, {}
+            else:
+                parts[commit.part_column, commit.part] = commit
+        if whole is None and not parts:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(_join(self.table_path(name), DATA_FOLDER, version))
-
-
-class PartitionedTable:
-    """A table whose parts (one per value of a column, e.g. a month) are replaced one at a time.
-
-    Each write of a part goes to a fresh folder ``<path>/data/<part>/<version>``
-    and, once committed by Spark, is recorded in ``<path>/commits`` as
-    (part, version, rows). Readers take the latest version of every part, so
-    rewriting a part replaces it (a rerun never duplicates rows), other parts
-    are untouched, an interrupted write is never read, and a part rewritten
-    with no rows becomes empty. Nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.column = column
-
-    def replace_part(self, df: DataFrame, value) -> int:
-        """Stores ``df`` (rows whose column equals ``value``) as the new content of that part."""
-        part = str(value)
-        version = new_version()
-        observation = Observation(f"part_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").parquet(_join(self.path, DATA_FOLDER, part, version))
-        rows = int(observation.get["rows"])
-        record = self.spark.createDataFrame([(part, version, rows)], "part string, version string, rows bigint")
-        record.coalesce(1).write.mode("append").parquet(_join(self.path, COMMIT_FOLDER))
-        return rows
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The latest version of every part; only the (small) commit log is read on the driver."""
-        commits = self.spark.read.parquet(_join(self.path, COMMIT_FOLDER))
-        latest = commits.groupBy("part").agg(F.max_by(F.struct("version", "rows"), "version").alias("v")).collect()
-        paths = [_join(self.path, DATA_FOLDER, r.part, r.v.version) for r in latest if r.v.rows > 0]
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"{self.path} holds no rows")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        frames = []
+        if whole is not None:
+            rows = self._version(name, whole)
+            for column, part in parts:
+                value = F.lit(part).cast(rows.schema[column].dataType)
+                rows = rows.where(~F.col(column).eqNullSafe(value))
+            frames.append(rows)
+        return reduce(DataFrame.unionByName, [*frames, *(self._version(name, commit) for commit in parts.values())])
+
+    def _version(self, name: str, commit: Row) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_path(name)}/{DATA_FOLDER}/{commit.version}")

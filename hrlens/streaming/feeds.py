@@ -103,9 +103,10 @@ def stream_stage_event_dedup(feed: DataFrame, table_path: str, null_id_path: str
     return feed.sparkSession.read.parquet(table_path)
 
 
-def null_id_rows(spark: SparkSession, null_id_path: str) -> int:
-    """How many stage-event rows without an id the dedup stream has kept out."""
-    return spark.read.parquet(null_id_path).count()
+def null_id_rows(spark: SparkSession, null_id_path: str) -> DataFrame:
+    """How many stage-event rows without an id the dedup stream has kept out so far, as one row."""
+    kept_out = spark.read.schema("stage_event_id string").parquet(null_id_path)
+    return kept_out.agg(F.count(F.lit(1)).alias("null_id_rows"))
 
 
 def stream_employee_movements(feed: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataFrame:

@@ -150,3 +150,59 @@ def test_unrecognised_event_types_are_listed_as_written(company, spark):
     tables = CleanTables.from_frames({"fct_employee_events": spark.createDataFrame([*events, *odd], schema)})
     found = rows(checks.unrecognised_event_rows(tables), "event_id", "raw_event_type")
     assert found == {("V5", " LOA"), ("V6", None)}
+
+
+def test_headcount_bridge(company):
+    out = workforce.headcount_bridge(company)
+    columns = ("month_start", "department_id", "opening_headcount", "joined", "returned", "moved_in", "moved_out", "departed", "closing_headcount")
+    assert rows(out, *columns) == {(FEB, 1, 3, 0, 0, 0, 0, 0, 3), (MAR, 1, 3, 0, 0, 0, 0, 2, 1)}
+
+
+def test_headcount_bridge_follows_moves_and_returns(company, spark):
+    def row(month, who, department):
+        return (f"2024-0{month}-01", who, department, "1", "1", "Active", *[None] * 7)
+
+    # E1 moves from 1 to 2, E2 is away in February, E3 joins in March and keeps department 2 when its id is unknown.
+    staff = [row(1, "E1", "1"), row(2, "E1", "2"), row(2, "E1", "2"), row(1, "E2", "1"), row(3, "E2", "1"), row(3, "E3", "2"), row(4, "E3", "9"), row(4, " ", "1")]
+    departments = [(1, "Sales", None, None), (2, "Support", None, None)]
+    made = {"fct_employee_snapshot_monthly": staff, "dim_department": departments}
+    tables = CleanTables.from_frames({name: spark.createDataFrame(made[name], EXTRACTS[name][0]) for name in made})
+    columns = ("month_start", "department_name_clean", "opening_headcount", "joined", "returned", "moved_in", "moved_out", "departed", "closing_headcount")
+    assert rows(workforce.headcount_bridge(tables), *columns) == {
+        (FEB, "Sales", 2, 0, 0, 0, 1, 1, 0),
+        (FEB, "Support", 0, 0, 0, 1, 0, 0, 1),
+        (MAR, "Sales", 0, 0, 1, 0, 0, 0, 1),
+        (MAR, "Support", 1, 1, 0, 0, 0, 1, 1),
+        (dt.date(2024, 4, 1), "Sales", 1, 0, 0, 0, 0, 1, 0),
+        (dt.date(2024, 4, 1), "Support", 1, 0, 0, 0, 0, 0, 1),
+    }
+
+
+def test_application_stage_timeline(company):
+    day = dt.date
+    assert {tuple(row) for row in recruiting.application_stage_timeline(company).collect()} == {
+        ("A1", day(2024, 1, 12), None, day(2024, 1, 20), None, None, None, 3, 1, 8, 1),
+        ("A2", day(2024, 1, 15), None, day(2024, 1, 22), None, None, None, 3, 1, 7, 1),
+        ("A3", day(2024, 1, 16), None, None, None, None, None, 1, 0, None, 1),
+    }
+
+
+def test_requisition_backlog_ageing(company):
+    out = recruiting.requisition_backlog_ageing(company, start=dt.date(2023, 12, 1), as_of=dt.date(2024, 2, 10))
+    columns = ("as_of_date", "open_reqs", "avg_age_days", "max_age_days", "aged_0_30", "aged_31_60")
+    assert rows(out, *columns) == {
+        (dt.date(2023, 12, 31), 1, 9.0, 9, 1, 0),
+        (dt.date(2024, 1, 31), 2, 10.5, 21, 2, 0),
+        (dt.date(2024, 2, 10), 2, 20.5, 31, 1, 1),
+    }
+
+
+def test_requisition_fill_curve(company):
+    # Filled after 20 and 50 days; the third has no usable close date and is left out.
+    out = recruiting.requisition_fill_curve(company, as_of=MAR)
+    assert rows(out, "region", "within_days", "requisitions", "share_filled") == {
+        ("NA", days, 2, share) for days, share in ((30, 0.5), (60, 1.0), (90, 1.0), (120, 1.0), (180, 1.0))
+    }
+    # Ten days earlier the first is still open, and was watched for 42 days.
+    early = recruiting.requisition_fill_curve(company, as_of=dt.date(2024, 2, 21))
+    assert {row.share_filled for row in early.collect()} == {0.5}

@@ -6,13 +6,18 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from compare import normalise
 from conftest import folder
+from pyspark.sql import functions as F
 
 from hrlens import jobs
 from hrlens.plans import pipeline as PL
-from hrlens.sources.extracts import read_extract
-from hrlens.sources.store import PartitionedTable, TableStore
+from hrlens.plans import workforce
+from hrlens.sources.extracts import SNAPSHOTS, read_extract
+from hrlens.sources.store import TableStore
+
+JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
 
 def fresh_store(spark) -> TableStore:
@@ -62,37 +67,83 @@ def test_csv_extracts_round_trip_as_text(spark):
     assert any(r is not None and r.strip().upper() == "NA" for r in regions)
 
 
-def test_replacing_a_month_never_duplicates_it(spark):
-    where = folder("sf0.01")
-    path = os.path.join(tempfile.mkdtemp(prefix="months-"), "snapshots")
+def test_a_reloaded_month_reaches_the_reports_and_leaves_other_months_alone(spark):
+    where = folder("sf0.001")
+    store = fresh_store(spark)
+    read = reader(spark, where)
+    PL.load_raw_extracts(spark, read, store)
+    PL.build_clean_layer(spark, read, store)
     month = dt.date(2025, 12, 1)
-    first = PL.load_snapshot_month(spark, reader(spark, where), path, month).first()
-    PL.load_snapshot_month(spark, reader(spark, where), path, dt.date(2025, 11, 1))
-    again = PL.load_snapshot_month(spark, reader(spark, where), path, month).first()
-    assert first.rows_written == again.rows_written > 0
-    table = PartitionedTable(spark, path, "month_start").read()
-    assert table.where(f"month_start = '{month}'").count() == first.rows_written
-    expected = jobs.clean_employee_snapshots(spark, where).where(f"month_start = '{month}'")
-    stored = table.where(f"month_start = '{month}'").select(*expected.columns)
-    assert normalise(stored.collect()) == normalise(expected.collect())
-    assert table.select("month_start").distinct().count() == 2
-
-
-def test_a_month_without_rows_empties_its_part(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="months-"), "snapshots")
-    table = PartitionedTable(spark, path, "month_start")
-    rows = jobs.clean_employee_snapshots(spark, folder("sf0.001"))
-    month = rows.where("month_start is not null").agg({"month_start": "max"}).first()[0]
-    table.replace_part(rows.where(f"month_start = '{month}'"), month)
-    table.replace_part(rows.where(f"month_start = '{month}'"), month)
-    assert table.read().count() == rows.where(f"month_start = '{month}'").count()
-    table.replace_part(rows.limit(0), month)
-    assert table.read(schema=rows.schema.simpleString()).count() == 0
+
+    def headcounts():
+        table = workforce.workforce_monthly_region(PL.stored_clean(store))
+        found = table.groupBy("month_start").agg({"active_headcount": "sum"}).collect()
+        return {row[0]: row[1] for row in found}
+
+    before = headcounts()
+    assert before[month] > 0
+    all_left = {SNAPSHOTS: read(SNAPSHOTS).withColumn("employment_status", F.lit("Terminated"))}
+    for _ in range(2):
+        written = PL.load_snapshot_month(spark, all_left.__getitem__, store, month).first().rows_written
+    stored = store.read("clean/clean_employee_snapshots")
+    assert stored.where(F.col("month_start") == F.lit(month)).count() == written > 0
+    assert stored.count() == read(SNAPSHOTS).count()
+    assert headcounts() == {**before, month: 0}
+    nobody = {SNAPSHOTS: read(SNAPSHOTS).limit(0)}
+    PL.load_snapshot_month(spark, nobody.__getitem__, store, month)
+    assert store.read("clean/clean_employee_snapshots").where(F.col("month_start") == F.lit(month)).count() == 0
 
 
 def test_interrupted_write_is_never_read(spark):
     store = fresh_store(spark)
     store.write(spark.range(3).toDF("x"), "t")
-    partial = f"{store.table_path('t')}/{PL.DATASET_AREA}-unfinished"
-    spark.range(100).toDF("x").write.parquet(partial)
+    spark.range(100).toDF("x").write.parquet(f"{store.table_path('t')}/data/00000002-unfinished")
     assert store.read("t").count() == 3
+    store.write(spark.range(5).toDF("x"), "t")
+    assert store.read("t").count() == 5
+
+
+def test_published_rows_are_numbered_in_display_order(spark):
+    store = fresh_store(spark)
+    published = spark.createDataFrame([(JAN, 1), (None, 5), (JAN, 9), (FEB, 7), (JAN, None)], "month_start date, active_headcount bigint")
+    store.write(published.repartition(3), "datasets/headcount_segments")
+    found = [tuple(row) for row in PL.read_dataset(store, "headcount_segments").collect()]
+    assert found == [(1, None, 5), (2, JAN, None), (3, JAN, 9), (4, JAN, 1), (5, FEB, 7)]
+    with pytest.raises(ValueError):
+        PL.read_dataset(store, "salaries")
+
+
+def test_rows_without_one_clear_key_are_set_apart(spark):
+    table = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), ("b", 2), ("", 3), (None, 3), ("c", None)], "id string, x int")
+    found = {tuple(row) for row in PL.judged_rows(table, ["id"]).collect()}
+    assert found == {
+        ("a", 1, 2, None),
+        ("b", 1, 1, "conflicting rows"),
+        ("b", 2, 2, "conflicting rows"),
+        ("", 3, 1, "missing key"),
+        (None, 3, 1, "missing key"),
+        ("c", None, 1, None),
+    }
+
+
+def test_deduplicated_tables_have_one_row_per_key(spark):
+    store = fresh_store(spark)
+    tables = jobs.tables(spark, folder("odd"))
+    for row in PL.build_deduplicated_layer(spark, tables, store).collect():
+        assert row.rows_read == row.repeated_rows + row.missing_key_rows + row.conflicting_rows + row.rows_kept
+        assert row.rows_read == tables.table(row.table_name).count()
+        kept = store.read(f"deduplicated/{row.table_name}")
+        assert kept.select(PL.FACT_KEYS[row.table_name]).distinct().count() == kept.count() == row.rows_kept
+        assert store.read(f"quarantine/{row.table_name}").count() == row.missing_key_rows + row.conflicting_rows
+
+
+def test_csv_values_survive_exactly(spark):
+    # Made-up locations with everything that CSV can get wrong.
+    rows = [(1, ' pad, "quoted" ', "line\nbreak", "", "NULL", "NA"), (2, None, "\r\n", "Zürich 🏔", '""', " "), (2, None, "\r\n", "Zürich 🏔", '""', " ")]
+    schema = "location_id bigint, location_name string, city string, state_province string, country string, region string"
+    root = tempfile.mkdtemp(prefix="csv-")
+    made = spark.createDataFrame(rows, schema)
+    made.write.csv(f"{root}/dim_location.csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    read = read_extract(spark, f"file://{root}", "dim_location")
+    assert read.dtypes == made.dtypes
+    assert sorted(map(repr, read.collect())) == sorted(map(repr, made.collect()))

@@ -115,3 +115,16 @@ def test_registered_streams_are_rerunnable(spark, name):
     first = getattr(jobs, name)(spark, folder("sf0.001")).collect()
     second = getattr(jobs, name)(spark, folder("sf0.001")).collect()
     assert normalise(first) == normalise(second)
+
+
+def test_stage_events_without_an_id_are_counted_once_across_runs(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    # Made-up events: two without an id in the first file, one in the second.
+    schema = "stage_event_id string, candidate_app_id string, stage_name string, stage_date string, stage_status string"
+    for ids, total in ((["S1", None, None], 2), (["S1", "S2", None], 3), ([], 3)):
+        events = [(i, "A1", "applied", "2024-01-02", None) for i in ids]
+        if events:
+            spark.createDataFrame(events, schema).coalesce(1).write.mode("append").parquet(f"{root}/{STAGE_EVENTS}.parquet")
+        unique = jobs.stream_stage_event_dedup(spark, root)
+        assert jobs._store(spark, root).read(jobs.NULL_ID_COUNT).first().null_id_rows == total
+    assert sorted(row.stage_event_id for row in unique.collect()) == ["S1", "S2"]
