@@ -1,13 +1,10 @@
-"""Hierarchy walks over parent links, as iterative DataFrame joins.
-
-``ancestor_closure`` follows child -> parent links level by level: each
-round joins the current frontier of (node, ancestor) pairs to the parent
-links, so the number of rounds is the depth of the deepest chain (plus a
-loop's length), and the total rows produced equal the sum of chain lengths,
-which is the size of the answer itself. Pairs already seen are dropped, so
-loops end. Each round is checkpointed to the session's reliable checkpoint
-folder, which cuts the lineage and lets a lost executor recompute from the
-last round instead of from the start.
+"""Hierarchies over parent links, by pointer doubling.
+
+Every node keeps a pointer to an ancestor. Each round replaces it with that
+ancestor's own pointer, which doubles the distance, so the rounds grow with the
+logarithm of the longest chain. A round holds one row per node; pairs of a node
+and its ancestors are never listed. Each round is written to the shared
+checkpoint folder, so a lost executor costs a part of one round.
 """
 
 from __future__ import annotations
@@ -15,35 +12,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.session import checkpoint_dir, settle
+from hrlens.session import settle
 
 
-def ancestor_closure(links: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
-    """All (node, ancestor, dist) pairs reachable by following ``parent`` links.
+def hierarchy(links: DataFrame) -> DataFrame:
+    """Where each node stands: ``top``, ``depth``, ``below`` and ``looped``.
 
-    ``dist`` is the number of links from the node to the ancestor along its
-    chain (the first time the ancestor is reached). A node on a loop reaches
-    itself.
+    ``links`` has one row per ``node`` with its ``parent``: another node of the
+    table, or NULL at the top. ``top`` is the last node of the chain, ``depth``
+    the number of links up to it and ``below`` the number of other nodes whose
+    chains lead here. A chain that runs into a loop is ``looped`` and has
+    neither top nor depth; the members of a loop lead to each other.
     """
-    checkpoint_dir(links.sparkSession)
-    edges = settle(
-        links.where(F.col(parent).isNotNull()).select(F.col(node).alias("anc"), F.col(parent).alias("next_anc"))
-    )
-    frontier = settle(
-        links.where(F.col(parent).isNotNull())
-        .select(F.col(node).alias("node"), F.col(parent).alias("anc"), F.lit(1).alias("dist"))
-        .distinct()
+    # ``up`` is the ancestor ``steps`` links away: ``reach``, or fewer where the chain ends.
+    # ``below`` counts the nodes less than ``reach`` links under this one, and
+    # ``lowest`` is the smallest of the ``reach`` nodes from this one upwards.
+    reach = 1
+    nodes = settle(
+        links.select(
+            "node",
+            F.coalesce("parent", "node").alias("up"),
+            F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("steps"),
+            F.lit(0).cast("long").alias("below"),
+            F.col("node").alias("lowest"),
+        )
     )
-    closure = frontier
+    linked = nodes.where("steps = 1").count()
     while True:
-        step = frontier.join(edges, "anc", "inner").select(
-            "node", F.col("next_anc").alias("anc"), (F.col("dist") + 1).alias("dist")
+        climbing = nodes.where(F.col("steps") == reach)
+        if climbing.isEmpty():
+            return nodes.select("node", F.col("up").alias("top"), F.col("steps").alias("depth"), "below", F.lit(False).alias("looped"))
+        if reach > linked:
+            # No chain that ends has so many links.
+            return _with_loops(nodes, reach)
+        further = nodes.select(
+            F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("lowest").alias("other")
+        )
+        moved = climbing.join(further, "up").select(
+            "node", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), "below", F.least("lowest", "other").alias("lowest")
         )
-        fresh = step.join(closure.select("node", "anc"), ["node", "anc"], "left_anti")
-        fresh = settle(fresh.groupBy("node", "anc").agg(F.min("dist").alias("dist")))
-        if fresh.isEmpty():
-            return closure
-        # Every part of the closure is a checkpointed round, so the union
-        # itself has a shallow lineage and needs no checkpoint of its own.
-        closure = closure.unionByName(fresh)
-        frontier = fresh
+        gained = climbing.groupBy(F.col("up").alias("node")).agg(F.sum(F.col("below") + 1).alias("gained"))
+        nodes = moved.unionByName(nodes.where(F.col("steps") < reach)).join(gained, "node", "left")
+        nodes = settle(nodes.select("node", "up", "steps", (F.col("below") + F.coalesce("gained", F.lit(0))).alias("below"), "lowest"))
+        reach *= 2
+
+
+def _with_loops(nodes: DataFrame, reach: int) -> DataFrame:
+    """The result when some chains never end; after ``reach`` links their pointers stand on the loops."""
+    looped = F.col("steps") == reach
+    endless = nodes.where(looped)
+    members = endless.select(F.col("up").alias("node")).distinct().join(nodes.select("node", F.col("lowest").alias("loop")), "node")
+    sizes = endless.join(members.withColumnRenamed("node", "up"), "up").groupBy("loop").agg((F.count(F.lit(1)) - 1).alias("around"))
+    return nodes.join(members.join(sizes, "loop").select("node", "around"), "node", "left").select(
+        "node",
+        F.when(~looped, F.col("up")).alias("top"),
+        F.when(~looped, F.col("steps")).alias("depth"),
+        F.coalesce("around", "below").alias("below"),
+        looped.alias("looped"),
+    )

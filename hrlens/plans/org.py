@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlens.operators.graph import ancestor_closure
-
+from hrlens.operators.graph import hierarchy
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.people import snapshot_bounds
 from hrlens.session import settle
@@ -36,52 +35,26 @@ def manager_links(t: CleanTables) -> DataFrame:
     )
 
 
-def _closure(links: DataFrame) -> DataFrame:
-    return ancestor_closure(links.select(F.col("employee_id").alias("node"), "parent"))
+def _standing(links: DataFrame) -> DataFrame:
+    return hierarchy(links.select(F.col("employee_id").alias("node"), "parent")).withColumnRenamed("node", "employee_id")
 
 
 def reporting_chain_depth(t: CleanTables) -> DataFrame:
     """Length of each active employee's management chain, its top, and loop detection."""
     links = manager_links(t)
-    closure = _closure(links)
-    on_loop = closure.where(F.col("node") == F.col("anc")).select(F.col("node").alias("anc")).distinct()
-    loops = (
-        closure.join(on_loop, "anc", "inner").select(F.col("node").alias("employee_id")).distinct()
-        .withColumn("in_cycle", F.lit(1))
-    )
-    tops = closure.groupBy(F.col("node").alias("employee_id")).agg(
-        F.max("dist").alias("depth"), F.max_by("anc", "dist").alias("top_manager_id")
-    )
-    out = links.join(tops, "employee_id", "left").join(loops, "employee_id", "left")
-    looped = F.col("in_cycle") == 1
-    return out.select(
+    return links.join(_standing(links), "employee_id").select(
         "employee_id",
         "manager_id",
-        F.when(looped, F.lit(None)).otherwise(F.coalesce(F.col("depth"), F.lit(0))).cast("int").alias("depth"),
-        F.when(looped, F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col("top_manager_id"), F.col("employee_id")))
-        .alias("top_manager_id"),
-        F.coalesce(F.col("in_cycle"), F.lit(0)).alias("in_cycle"),
+        F.col("depth").cast("int").alias("depth"),
+        F.col("top").alias("top_manager_id"),
+        F.col("looped").cast("int").alias("in_cycle"),
     )
 
 
 def org_subtree_headcount(t: CleanTables) -> DataFrame:
     """Direct and total (direct plus indirect) reports of every active employee."""
     links = manager_links(t)
-    direct = (
-        links.where(F.col("parent").isNotNull())
-        .groupBy(F.col("parent").alias("employee_id"))
-        .agg(F.count(F.lit(1)).alias("direct_reports"))
-    )
-    closure = _closure(links)
-    total = (
-        closure.where(F.col("node") != F.col("anc"))
-        .groupBy(F.col("anc").alias("employee_id"))
-        .agg(F.countDistinct("node").alias("total_reports"))
-    )
-    out = links.select("employee_id").join(direct, "employee_id", "left").join(total, "employee_id", "left")
-    return out.select(
-        "employee_id",
-        F.coalesce(F.col("direct_reports"), F.lit(0)).cast("long").alias("direct_reports"),
-        F.coalesce(F.col("total_reports"), F.lit(0)).cast("long").alias("total_reports"),
+    direct = links.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("employee_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    return _standing(links).join(direct, "employee_id", "left").select(
+        "employee_id", F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"), F.col("below").alias("total_reports")
     )

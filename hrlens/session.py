@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,15 +74,12 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and checkpoints it to the reliable folder.
+    """Writes ``df`` once to the shared checkpoint folder and reads it back.
 
-    The plan is held in memory only while the checkpoint is written, so it
-    runs once instead of twice; afterwards readers use the checkpoint files,
-    so neither a lost executor nor a second use of the result (a total,
-    then a join) recomputes the plan that produced it.
+    Neither a lost executor nor a second use of the result (a total, then a
+    join) recomputes the plan that produced it, and later joins are planned by
+    the size of the files. They are left to the folder's retention rule.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint()
-    cached.unpersist()
-    return saved
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/settled-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ from conftest import folder
 from helpers import snapshot_rows, tables_with
 
 from hrlens import jobs
+from hrlens.operators.graph import hierarchy
 from hrlens.plans.org import org_subtree_headcount, reporting_chain_depth
 
 
@@ -55,6 +56,18 @@ def test_subtree_sizes_with_loops(spark):
     }
 
 
+def test_long_chain_and_large_loop(spark):
+    chain = spark.range(11_000).selectExpr("id AS node", "nullif(id, 0) - 1 AS parent")
+    loop = spark.range(20_000, 30_000).selectExpr("id AS node", "20000 + (id + 1) % 10000 AS parent")
+    # One node hangs below the loop.
+    links = chain.union(loop).union(spark.createDataFrame([(30_000, 20_000)], chain.schema))
+    for r in hierarchy(links).collect():
+        if r.node < 11_000:
+            assert (r.top, r.depth, r.below, r.looped) == (0, r.node, 10_999 - r.node, False)
+        else:
+            assert (r.top, r.depth, r.below, r.looped) == (None, None, 10_000 if r.node < 30_000 else 0, True)
+
+
 def brute_force(snapshot_pdf):
     last = snapshot_pdf.month_start.dropna().max()
     act = snapshot_pdf[(snapshot_pdf.month_start == last) & (snapshot_pdf.is_active_flag == 1) & snapshot_pdf.employee_id.notna()]
