@@ -26,6 +26,7 @@ from hrlens.functions.parsing import month_of
 from hrlens.operators.series import month_spine, open_interval_deltas, running_total, with_values
 from hrlens.plans.clean import CleanTables
 from hrlens.plans.workforce import known_regions, region_lookup, zero_filled
+from hrlens.session import settle
 
 # Reporting floor of the recruiting datasets and the fixed "today" for ageing.
 DEFAULT_START = _dt.date(2023, 3, 1)
@@ -59,50 +60,45 @@ def conversion_rates(df: DataFrame) -> list:
     ]
 
 
-def application_outcomes_by_region(t: CleanTables, start: _dt.date, *by: str) -> DataFrame:
-    """Applications, offers, accepts and hires per application month, region and ``by``.
-
-    Applications are first summed per (req_id, month, by) so that the join to
-    requisitions moves pre-aggregated rows; a requisition listed twice still
-    repeats its applications, because each requisition row re-adds the sums.
-    """
-    apps = t.applications.where(
-        F.col("application_date").isNotNull() & (F.col("application_date") >= F.lit(start)) & F.col("req_id").isNotNull()
-    )
-    per_req = apps.groupBy("req_id", month_of(F.col("application_date")).alias("month_start"), *by).agg(
+def outcomes_by_requisition(t: CleanTables, start: _dt.date, *by: str) -> DataFrame:
+    """Applications, offers, accepts and hires per requisition, application month and ``by``."""
+    apps = t.applications.where(F.col("application_date").isNotNull() & (F.col("application_date") >= F.lit(start)))
+    return apps.groupBy("req_id", month_of(F.col("application_date")).alias("month_start"), *by).agg(
         F.count(F.lit(1)).alias("applications"),
         F.sum("has_offer_flag").alias("offers"),
         F.sum("has_accept_flag").alias("accepts"),
         F.sum("is_hired_flag").alias("hires"),
     )
-    joined = per_req.join(requisition_regions(t), "req_id", "inner")
-    return joined.groupBy("month_start", "region", *by).agg(
+
+
+def outcomes_by_region(per_req: DataFrame, regions: DataFrame, *by: str) -> DataFrame:
+    """Sums outcomes per month, region and ``by``.
+
+    The join moves outcomes summed per requisition; one listed twice in
+    ``regions`` repeats its applications, because each row re-adds the sums.
+    """
+    return per_req.join(regions, "req_id").groupBy("month_start", "region", *by).agg(
         *[F.sum(c).cast("long").alias(c) for c in ("applications", "offers", "accepts", "hires")]
     )
 
 
-def recruiting_month_spine(t: CleanTables, start: _dt.date) -> DataFrame:
+def recruiting_months(reqs: DataFrame, per_req: DataFrame, start: _dt.date) -> DataFrame:
     """Months from ``start`` to the latest opened, application or closed month on or after it."""
-    reqs = t.requisitions
-    bounds = (
-        reqs.select(F.when(F.col("opened_date") >= F.lit(start), F.col("opened_month")).alias("m"))
-        .unionByName(reqs.select(F.when(F.col("closed_date") >= F.lit(start), F.col("closed_month")).alias("m")))
-        .unionByName(
-            t.applications.select(
-                F.when(F.col("application_date") >= F.lit(start), month_of(F.col("application_date"))).alias("m")
-            )
-        )
-    )
-    return month_spine(bounds, start)
+    latest = F.greatest(*[F.when(F.col(f"{what}_date") >= F.lit(start), F.col(f"{what}_month")) for what in ("opened", "closed")])
+    return month_spine(reqs.select(latest.alias("m")).unionByName(per_req.select(F.col("month_start").alias("m"))), start)
 
 
 def recruiting_monthly_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
     """Monthly backlog, openings, application outcomes, conversion and time to fill per region."""
-    grid = with_values(recruiting_month_spine(t, start), "region", known_regions(t))
-
-    reqs = requisitions_with_region(
-        t, "req_id", "opened_date", "opened_month", "closed_month", "req_status_clean", "time_to_fill_days"
-    ).where(F.col("region").isNotNull())
+    # Both serve several measures below, so each extract is read and cleaned once.
+    listed = settle(
+        requisitions_with_region(
+            t, "req_id", "opened_date", "opened_month", "closed_date", "closed_month", "req_status_clean", "time_to_fill_days"
+        )
+    )
+    per_req = settle(outcomes_by_requisition(t, start))
+    grid = with_values(recruiting_months(listed, per_req, start), "region", known_regions(t))
+    reqs = listed.where(F.col("region").isNotNull())
 
     # Open at a month end: opened by then and not closed by then, any status.
     intervals = reqs.where(
@@ -141,7 +137,7 @@ def recruiting_monthly_region(t: CleanTables, start: _dt.date = DEFAULT_START) -
         .groupBy(F.col("closed_month").alias("month_start"), "region")
         .agg(F.avg("time_to_fill_days").alias("avg_time_to_fill_days"))
     )
-    cohorts = application_outcomes_by_region(t, start)
+    cohorts = outcomes_by_region(per_req, reqs.select("req_id", "region"))
 
     keys = ["month_start", "region"]
     out = backlog.join(openings, keys, "left").join(cohorts, keys, "left").join(fill, keys, "left")
@@ -162,7 +158,7 @@ def recruiting_monthly_region(t: CleanTables, start: _dt.date = DEFAULT_START) -
 
 def source_quality_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
     """Applications, offers, accepts, hires and conversion per month, region and source."""
-    agg = application_outcomes_by_region(t, start, "source_clean")
+    agg = outcomes_by_region(outcomes_by_requisition(t, start, "source_clean"), requisition_regions(t), "source_clean")
     return agg.select(
         "month_start",
         "region",

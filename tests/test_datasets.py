@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from hrlens.plans import checks, recruiting, workforce
+from hrlens.plans import checks, insights, recruiting, workforce
 from hrlens.plans.clean import CleanTables
 
 JAN, FEB, MAR = (dt.date(2024, month, 1) for month in (1, 2, 3))
@@ -206,3 +206,60 @@ def test_requisition_fill_curve(company):
     # Ten days earlier the first is still open, and was watched for 42 days.
     early = recruiting.requisition_fill_curve(company, as_of=dt.date(2024, 2, 21))
     assert {row.share_filled for row in early.collect()} == {0.5}
+
+
+def altered(spark, **added: list[tuple]) -> CleanTables:
+    """The company with more rows in some extracts."""
+    return CleanTables.from_frames({name: spark.createDataFrame([*rows, *added.get(name, [])], schema) for name, (schema, rows) in EXTRACTS.items()})
+
+
+def test_headcount_segments_merge_equal_labels(spark):
+    april = dt.date(2024, 4, 1)
+    staff = [
+        ("2024-04-01", who, department, "1", "1", "Active", fte, *[None] * 6)
+        for who, department, fte in (("E1", "1", "1"), ("E1", "1", "0.5"), ("E3", "2", "0.75"), ("E5", "9", None))
+    ]
+    tables = altered(spark, fct_employee_snapshot_monthly=staff, dim_department=[(2, "Sales", "Revenue", "CC-2")])
+    out = workforce.headcount_segments(tables)
+    assert rows(out, "month_start", "department_name_clean", "region", "city", "job_level", "active_headcount", "avg_fte") == {
+        (JAN, "Sales", "NA", "Austin", "L3", 3, 1.0),
+        (FEB, "Sales", "NA", "Austin", "L3", 3, 1.0),
+        (MAR, "Sales", "NA", "Austin", "L3", 1, 1.0),
+        (april, "Sales", "NA", "Austin", "L3", 2, 0.75),
+        (april, None, "NA", "Austin", "L3", 1, None),
+    }
+
+
+def test_source_quality_repeats_applications_of_repeated_requisitions(spark):
+    again = EXTRACTS["fct_requisitions"][1][0]
+    unsourced = ("A4", "C4", "R1", "2024-02-03", None, None, None, None, "applied", None)
+    out = recruiting.source_quality_region(altered(spark, fct_requisitions=[again], fct_candidates=[unsourced]), start=JAN)
+    assert {tuple(row) for row in out.collect()} == {
+        (JAN, "NA", "LinkedIn", 4, 4, 4, 2, 1.0, 0.5, 0.5),
+        (FEB, "NA", None, 2, 0, 0, 0, None, None, 0.0),
+    }
+
+
+def test_exit_contributors(company):
+    out = insights.exit_contributors(workforce.attrition_drivers_region(company))
+    assert {tuple(row) for row in out.collect()} == {
+        ("department", "1", 2, 1.0, 1),
+        ("tenure_band", "0-6 months", 1, 0.5, 1),
+        ("tenure_band", "13-24 months", 1, 0.5, 1),
+        ("termination_type", "Data Issue", 1, 0.5, 1),
+        ("termination_type", "Voluntary", 1, 0.5, 1),
+    }
+
+
+def test_foreign_key_coverage_with_repeated_and_missing_parents(spark):
+    again = EXTRACTS["fct_requisitions"][1][0]
+    astray = ("R4", "7", None, "1", "2024-01-10", None, None, "Open", "New", None, None)
+    out = checks.foreign_key_coverage(altered(spark, fct_requisitions=[again, astray], dim_location=[(2, "Paris", "Paris", "", "France", "EMEA")]))
+    assert {tuple(row) for row in out.collect()} == {
+        ("applications_to_requisitions", "requisitions", 5, 1),
+        ("stage_events_to_applications", "applications", 5, 0),
+        *[("snapshots_to_dimensions", parent, 9, 0) for parent in ("departments", "locations", "jobs")],
+        ("requisitions_to_dimensions", "departments", 5, 1),
+        ("requisitions_to_dimensions", "locations", 5, 1),
+        ("requisitions_to_dimensions", "jobs", 5, 0),
+    }
