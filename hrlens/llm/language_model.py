@@ -4,12 +4,15 @@ Counts of words and word pairs are gathered over the whole training part,
 quantised to powers of ``LEVEL_BASE`` and stored in a Bloom filter: an n-gram at level
 q is entered as q events (n-gram, 1) to (n-gram, q). A reader probes level
 after level until one is missing, which gives the level back, too high with a
-small probability and never too low. The filter has a fixed size whatever the
-size of the corpus, so every worker can hold it. Pairs seen once are at level 0
+small probability and never too low. Pairs seen once are at level 0
 and take no room; smoothing gives them the chance of their words.
 
-Each filter block is filled by one task from the counts of its own n-grams, so
-the counts never meet in one place.
+The filter consists of blocks, more of them for a larger corpus. Each is filled
+by one task from the counts of its own n-grams, so the counts never meet in one
+place, and has room for all their levels at the same rate of false positives.
+While all blocks fit into a broadcast, every worker holds them. Beyond that, the
+n-grams of the texts to score are sent to the blocks, and the counts found there
+back to the texts.
 
 The exact counts of single words, which the baseline score needs, are looked up
 in two ways. At most a million words can each make up a millionth of the
@@ -18,7 +21,7 @@ corpus, and these are broadcast; the others are joined by a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,9 +36,15 @@ from hrlens.llm.storage import stored
 # Neighbouring levels differ by this factor.
 LEVEL_BASE = 2**0.5
 MAX_LEVEL = 100
-PROBES = 3
-BLOCKS = 512
-BLOCK_BITS = 1 << 19
+PROBES = 4
+# The chance that a level which was not entered reads as present, and the bits that each entered level needs for it.
+FALSE_POSITIVES = 0.01
+BITS_PER_LEVEL = -PROBES / np.log(1 - FALSE_POSITIVES ** (1 / PROBES))
+# Blocks are a power of two: at least so many, and enough that each has about so many tokens of the corpus at most.
+LEAST_BLOCKS = 512
+BLOCK_TOKENS = 1 << 19
+# A larger filter is not sent to every worker.
+BROADCAST_BYTES = 1 << 27
 # Weight of a word's own frequency against the pairs seen after the word before it.
 PRIOR_WEIGHT = 300.0
 FREQUENT_SHARE = 1e-6
@@ -45,6 +54,8 @@ HELD_COUNTS = 1_500_000
 # The end of a text counts as a word. No word has this hash but by chance.
 END = np.uint64(0x5851F42D4C957F2D)
 
+SCORED = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, logs double, score double, rare array<bigint>, times array<bigint>"
+
 
 def tokens_with_end(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with one end token after each text, and the bounds of the texts among them."""
@@ -102,55 +113,49 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.round(np.log(counts) / np.log(LEVEL_BASE)), MAX_LEVEL).astype(np.int64)
 
 
-def _bits(keys: np.ndarray, level: np.ndarray | int, probe: int) -> np.ndarray:
-    """The bit, within its n-gram's block, that stands for one probe of one level."""
+def _bits(keys: np.ndarray, level: np.ndarray | int, probe: int, size: np.ndarray | int) -> np.ndarray:
+    """The bit, among the ``size`` ones of its n-gram's block, that stands for one probe of one level."""
     salt = np.atleast_1d(np.asarray(level, dtype=np.uint64)) * np.uint64(PROBES) + np.uint64(probe)
-    return mix(keys + salt * BASE) & np.uint64(BLOCK_BITS - 1)
+    half = np.uint64(32)
+    return ((mix(keys + salt * BASE) >> half) * np.asarray(size, dtype=np.uint64) >> half).astype(np.int64)
 
 
-def _block(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - BLOCKS.bit_length() + 1)).astype(np.int64)
+def blocks_for(tokens: int) -> int:
+    """The number of filter blocks for a corpus of so many tokens."""
+    return max(LEAST_BLOCKS, 1 << (tokens // BLOCK_TOKENS).bit_length())
 
 
-def build_filter(grams: DataFrame) -> np.ndarray:
-    """Fills the filter from partial counts; its fixed size bounds what reaches the driver."""
-    block = F.shiftrightunsigned("gram", 64 - BLOCKS.bit_length() + 1).alias("block")
-    # Grouping by block and n-gram reuses the partitioning by block: one shuffle serves the counts and the filter.
-    parts = grams.select(block, "gram", "n").repartition("block").groupBy("block", "gram").agg(F.sum("n").alias("n"))
+def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - blocks.bit_length() + 1)).astype(np.int64)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, np.ndarray] = {}
-        for batch in batches:
-            keys = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64)
-            levels = levels_of(batch.column("n").to_numpy(zero_copy_only=False))
-            entered = np.repeat(np.arange(len(keys)), levels)
-            level = np.arange(len(entered)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            keys = keys[entered]
-            own = _block(keys)
-            order = np.argsort(own, kind="stable")
-            keys, level, own = keys[order], level[order], own[order]
-            for piece in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
-                if len(piece):
-                    bits = blocks.setdefault(int(own[piece[0]]), np.zeros(BLOCK_BITS, dtype=bool))
-                    for probe in range(PROBES):
-                        bits[_bits(keys[piece], level[piece], probe)] = True
-        for number, bits in blocks.items():
-            yield pa.RecordBatch.from_pydict({"block": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    table = np.zeros((BLOCKS, BLOCK_BITS // 8), dtype=np.uint8)
-    for row in parts.where("n > 1").mapInArrow(fill, "block bigint, bits binary").collect():
-        table[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
-    return table.reshape(-1)
-
-
-def stored_counts(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The counts that the filter holds for ``keys``: probes levels upwards until one is missing."""
+
+def build_filter(grams: DataFrame, blocks: int) -> DataFrame:
+    """Fills the filter from partial counts: the ``bits`` of each ``block`` that has any n-grams."""
+
+    def fill(rows: pa.Table) -> pa.Table:
+        keys, counts = _tally([(rows.column("gram").to_numpy().view(np.uint64), rows.column("n").to_numpy())])
+        levels = levels_of(counts)
+        keys = np.repeat(keys, levels)
+        level = np.arange(len(keys)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+        bits = np.zeros(8 * int(np.ceil((len(keys) + 1) * BITS_PER_LEVEL / 8)), dtype=bool)
+        for probe in range(PROBES):
+            bits[_bits(keys, level, probe, len(bits))] = True
+        return pa.table({"block": rows.column("block")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    block = F.shiftrightunsigned("gram", 64 - blocks.bit_length() + 1).alias("block")
+    return grams.select(block, "gram", "n").groupBy("block").applyInArrow(fill, "block bigint, bits binary")
+
+
+def stored_counts(table: np.ndarray, begin: np.ndarray, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The counts that the filter holds for ``keys``: probes levels upwards until one is missing.
+
+    The block of each key has ``size`` bits in ``table``, from bit ``begin`` on.
+    """
     levels = np.zeros(len(keys), dtype=np.int64)
     left = np.arange(len(keys))
-    offset = _block(keys) * BLOCK_BITS
     for level in range(1, MAX_LEVEL + 1):
         for probe in range(PROBES):
-            bit = offset[left] + _bits(keys[left], level, probe).astype(np.int64)
+            bit = begin[left] + _bits(keys[left], level, probe, size[left])
             left = left[(table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
         if not len(left):
             break
@@ -158,14 +163,83 @@ def stored_counts(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, LEVEL_BASE**levels, 0.0)
 
 
+@dataclass
+class WholeFilter:
+    """All blocks in one table, for every worker to hold; ``begin`` has the first bit of each and the end of the last."""
+
+    table: np.ndarray
+    begin: np.ndarray
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        block = _block(keys, len(self.begin) - 1)
+        begin = self.begin[block]
+        return stored_counts(self.table, begin, self.begin[block + 1] - begin, keys)
+
+
+def whole_filter(parts: DataFrame, blocks: int) -> WholeFilter:
+    """Gathers the blocks; one without n-grams gets a byte of clear bits."""
+    bits = [b"\0"] * blocks
+    for row in parts.toLocalIterator():
+        bits[row.block] = bytes(row.bits)
+    begin = 8 * np.concatenate([[0], np.cumsum([len(b) for b in bits])])
+    return WholeFilter(np.frombuffer(b"".join(bits), dtype=np.uint8), begin)
+
+
+def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch wherever the value of ``column`` changes."""
+    values = batch.column(column).to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    for begin, end in zip(cuts, cuts[1:]):
+        if end > begin:
+            yield batch.slice(begin, end - begin)
+
+
+def counts_by_slice(texts: DataFrame, parts: DataFrame, blocks: int) -> DataFrame:
+    """The filter's count ``n`` of every ``gram`` in each ``slice`` of ``texts``, looked up where its block is.
+
+    A slice asks once for each n-gram, so that frequent ones don't crowd a block.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _runs(batch, "slice"):
+                tokens, bounds = tokens_with_end(find_words(part.column("text"), lower=True))
+                keys = np.unique(np.concatenate([tokens, pair_hashes(tokens, bounds)]))
+                own = np.full(len(keys), part.column("slice")[0].as_py())
+                yield pa.RecordBatch.from_pydict({"block": _block(keys, blocks), "slice": own, "gram": keys.view(np.int64)})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, table = None, np.zeros(1, dtype=np.uint8)
+        for batch in batches:
+            for part in _runs(batch, "block"):
+                block, bits = part.column("block")[0].as_py(), part.column("bits")[0].as_py()
+                if block != held:
+                    held, table = block, np.frombuffer(bits or b"\0", dtype=np.uint8)
+                asked = part.slice(1 if bits else 0)
+                keys = asked.column("gram").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                counts = stored_counts(table, np.zeros(len(keys), dtype=np.int64), np.full(len(keys), 8 * len(table)), keys)
+                yield pa.RecordBatch.from_pydict({"slice": asked.column("slice"), "gram": keys.view(np.int64), "n": counts})
+
+    asked = texts.select("slice", "text").mapInArrow(ask, "block bigint, slice bigint, gram bigint")
+    # The bits of a block come before the n-grams that are looked up in it.
+    both = parts.unionByName(asked, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("bits").isNull())
+    return both.mapInArrow(answer, "slice bigint, gram bigint, n double")
+
+
 @dataclass
 class LanguageModel:
-    """``total`` tokens and ``distinct`` ones were learned from; ``counts`` holds each one's exact count."""
+    """``total`` tokens and ``distinct`` ones were learned from; ``counts`` holds the exact counts of the rarer ones.
+
+    ``frequent`` has the hashes and exact counts of the others. The filter is in
+    ``whole`` or, where it is too large for that, in the rows of ``parts`` alone.
+    """
 
     total: int
     distinct: int
     counts: DataFrame
-    shared: Broadcast
+    frequent: Broadcast
+    whole: Broadcast | None
+    parts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs`` (``doc_id``, ``text``), with its scores in log10.
@@ -176,18 +250,10 @@ class LanguageModel:
         empty one, which has the end token alone. Rows that repeat an id are
         scored apart. Other columns are ignored.
         """
-        shared, total, distinct = self.shared, self.total, self.distinct
+        total, distinct = self.total, self.distinct
         floor = np.log10(float(total + distinct + 1))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, grams, known = shared.value
-            for batch in batches:
-                for part in slices(batch):
-                    yield _score_slice(part, table, grams, known, total, distinct)
-
-        schema = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, logs double, score double, rare array<bigint>, times array<bigint>"
         keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
-        scored = stored(keyed.mapInArrow(run, schema), "scored-texts")
+        scored = stored(self._with_whole_filter(keyed) if self.whole else self._block_by_block(keyed), "scored-texts")
         rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
             "row", F.col("r.rare").alias("gram"), F.col("r.times").alias("times")
         )
@@ -203,8 +269,39 @@ class LanguageModel:
             "score",
         )
 
+    def _with_whole_filter(self, keyed: DataFrame) -> DataFrame:
+        frequent, whole, total, distinct = self.frequent, self.whole, self.total, self.distinct
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    yield _score_slice(part, whole.value.counts, *frequent.value, total, distinct)
+
+        return keyed.mapInArrow(run, SCORED)
+
+    def _block_by_block(self, keyed: DataFrame) -> DataFrame:
+        frequent, total, distinct = self.frequent, self.total, self.distinct
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    yield part.append_column("slice", pa.array(np.full(part.num_rows, part.column("row")[0].as_py())))
+
+        def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+            grams, counts = found.column("gram").to_numpy().view(np.uint64), found.column("n").to_numpy()
+            order = np.argsort(grams)
+            grams, counts = grams[order], counts[order]
+            parts = texts.combine_chunks().to_batches()
+            return pa.Table.from_batches([_score_slice(p, lambda keys: counts[np.searchsorted(grams, keys)], *frequent.value, total, distinct) for p in parts])
+
+        texts = stored(keyed.mapInArrow(cut, "row bigint, doc_id bigint, text string, slice bigint"), "sliced-texts")
+        found = counts_by_slice(texts, self.parts, blocks_for(total))
+        return texts.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(run, SCORED)
+
 
-def _score_slice(part: pa.RecordBatch, table: np.ndarray, grams: np.ndarray, known: np.ndarray, total: int, distinct: int) -> pa.RecordBatch:
+def _score_slice(
+    part: pa.RecordBatch, counts_of: Callable[[np.ndarray], np.ndarray], grams: np.ndarray, known: np.ndarray, total: int, distinct: int
+) -> pa.RecordBatch:
     tokens, bounds = tokens_with_end(find_words(part.column("text"), lower=True))
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     texts = len(bounds) - 1
@@ -219,9 +316,9 @@ def _score_slice(part: pa.RecordBatch, table: np.ndarray, grams: np.ndarray, kno
     keys, times = np.unique(row[rest] * len(words) + which[rest], return_counts=True)
     ends = np.concatenate([[0], np.cumsum(np.bincount(keys // max(len(words), 1), minlength=texts))]).astype(np.int32)
     # The model: pairs as the filter has them, smoothed with the frequency of the word.
-    own_counts = stored_counts(table, words)
+    own_counts = counts_of(words)
     pairs, pair_of = np.unique(pair_hashes(tokens, bounds), return_inverse=True)
-    seen = stored_counts(table, pairs)[pair_of]
+    seen = counts_of(pairs)[pair_of]
     own = (own_counts + 1.0) / (total + distinct + 1.0)
     before = np.empty(len(tokens))
     before[1:] = own_counts[which[:-1]]
@@ -253,9 +350,11 @@ def train(docs: DataFrame) -> LanguageModel:
     grams = frequent.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
     known = frequent.column("n").to_numpy()[order]
-    table = build_filter(count_ngrams(docs, pairs=True).unionByName(counts))
-    shared = spark.sparkContext.broadcast((table, grams[order], known))
-    return LanguageModel(total, distinct, counts.where(F.col("n") < least), shared)
+    blocks = blocks_for(total)
+    parts = stored(build_filter(count_ngrams(docs, pairs=True).unionByName(counts), blocks), "ngram-filter")
+    size = parts.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
+    whole = spark.sparkContext.broadcast(whole_filter(parts, blocks)) if size <= BROADCAST_BYTES else None
+    return LanguageModel(total, distinct, counts.where(F.col("n") < least), spark.sparkContext.broadcast((grams[order], known)), whole, parts)
 
 
 def held_out(key: str | Column, folds: int, fold: int) -> Column:

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,28 @@ def test_language_model(docs, none, texts):
     assert empty.score(none).count() == 0 and empty.score(docs).count() == len(texts)
 
 
+def test_language_model_filter_grows_with_the_corpus(spark):
+    sizes = []
+    for grams in (20_000, 400_000):
+        counts = spark.range(grams).select(F.xxhash64("id").alias("gram"), F.lit(4).cast("bigint").alias("n"))
+        whole = language_model.whole_filter(language_model.build_filter(counts, 512), 512)
+        sizes.append(len(whole.table))
+        unseen = language_model.mix(np.arange(1, 100_001, dtype=np.uint64))
+        assert (whole.counts(unseen) > 0).mean() < 0.015
+        assert (whole.counts(counts.toArrow().column("gram").to_numpy().view(np.uint64)) >= 4).all()
+    assert sizes[1] > 15 * sizes[0]
+    assert language_model.blocks_for(10**12) > 1000 * language_model.blocks_for(10**6)
+
+
+def test_language_model_scores_the_same_block_by_block(docs, monkeypatch):
+    part = docs.where("doc_id % 4 > 0")
+    whole = language_model.train(part)
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+    parted = language_model.train(part)
+    assert whole.whole and not parted.whole
+    assert by_id(parted.score(docs)) == by_id(whole.score(docs))
+
+
 def test_benchmark_passages_with_substituted_words(spark, docs, none):
     item = "Which of these seven old rivers, named in the third book, flows north past both walled towns before it meets the sea?"
     changed = item.upper().replace("RIVERS", "streams").replace("TOWNS", "cities").replace(",", "")
