@@ -4,8 +4,8 @@ Counts of words and word pairs are gathered over the whole training part,
 quantised to powers of ``LEVEL_BASE`` and stored in a Bloom filter: an n-gram at level
 q is entered as q events (n-gram, 1) to (n-gram, q). A reader probes level
 after level until one is missing, which gives the level back, too high with a
-small probability and never too low. Pairs seen once are at level 0
-and take no room; smoothing gives them the chance of their words.
+small probability and never too low. N-grams seen once are at level 1, which
+tells them from those never seen.
 
 The filter consists of blocks, more of them for a larger corpus. Each is filled
 by one task from the counts of its own n-grams, so the counts never meet in one
@@ -109,8 +109,8 @@ def _counts_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
-    """The quantised level of each count; a count of 1 is at level 0."""
-    return np.minimum(np.round(np.log(counts) / np.log(LEVEL_BASE)), MAX_LEVEL).astype(np.int64)
+    """The quantised level of each count. A count of 1 has level 1 to itself, as 2 is at level 2."""
+    return np.clip(np.round(np.log(counts) / np.log(LEVEL_BASE)), 1, MAX_LEVEL).astype(np.int64)
 
 
 def _bits(keys: np.ndarray, level: np.ndarray | int, probe: int, size: np.ndarray | int) -> np.ndarray:
@@ -160,7 +160,7 @@ def stored_counts(table: np.ndarray, begin: np.ndarray, size: np.ndarray, keys:
         if not len(left):
             break
         levels[left] = level
-    return np.where(levels > 0, LEVEL_BASE**levels, 0.0)
+    return np.where(levels > 1, LEVEL_BASE**levels, levels)
 
 
 @dataclass

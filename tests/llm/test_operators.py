@@ -169,6 +169,17 @@ def test_language_model_filter_grows_with_the_corpus(spark):
     assert language_model.blocks_for(10**12) > 1000 * language_model.blocks_for(10**6)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    counts = spark.createDataFrame([(n << 40, n) for n in range(1, 5)], "gram bigint, n bigint")
+    whole = language_model.whole_filter(language_model.build_filter(counts, 512), 512)
+    assert whole.counts(np.arange(1, 5, dtype=np.uint64) << np.uint64(40)) == pytest.approx([1, 2, 2**1.5, 4])
+    seen = [f"w{i}" for i in range(40)]
+    given = spark.createDataFrame([(1, " ".join(seen)), (2, " ".join(reversed(seen)))], "doc_id bigint, text string")
+    found = by_id(language_model.train(given.where("doc_id = 1")).score(given))
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score > found[2].score + 0.01
+
+
 def test_language_model_scores_the_same_block_by_block(docs, monkeypatch):
     part = docs.where("doc_id % 4 > 0")
     whole = language_model.train(part)
