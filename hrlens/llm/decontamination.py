@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from hrlens.llm.storage import stored
 from hrlens.llm.words import BASE, PUNCTUATION, Words, find_words, mix, slices
 
-MASKS = ("11111111", "1101100111", "1110010111", "11010001100111")
+# Wherever one word in five of a passage of eight words or more is substituted, one of these masks still fits between them.
+MASKS = ("111111", "1111011", "11001111", "110101011", "110110011")
+# Shorter items are too short to tell from chance.
+MIN_ITEM = 8
 TABLE_BITS = 1 << 25
 PROBES = 3
 # Words kept on either side of a hit for its verification.
@@ -63,6 +66,7 @@ def _benchmark_seeds(items: DataFrame) -> DataFrame:
             for part in slices(batch):
                 words = _words(part)
                 for at, seeds in spaced_seeds(words, words.hashes()):
+                    at, seeds = (x[np.diff(words.first)[words.row[at]] >= MIN_ITEM] for x in (at, seeds))
                     row = words.row[at]
                     yield pa.RecordBatch.from_pydict(
                         {"item_id": part.column("item_id").take(pa.array(row)), "seed": seeds.view(np.int64), "item_place": at - words.first[row]}
@@ -122,16 +126,23 @@ def _find_hits(part: pa.RecordBatch, table: np.ndarray) -> pa.RecordBatch:
 def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """Where the item, laid over the text from word ``shift`` on, agrees best.
 
-    The stretch may hold one different word for every four equal ones. Returns
-    the equal words in it, its first word in the text and the word after it.
+    Of all stretches with at most one different word for every four equal ones,
+    this is the one with the most equal words, and among those the shortest.
+    Returns the equal words in it, its first word in the text and the word after it.
     """
     low, high = max(0, shift), min(len(text), shift + len(item))
     equal = text[low:high] == item[low - shift : high - shift]
     sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])
-    least = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - least))
-    begin = int(np.flatnonzero(sums[: end + 1] == least[end])[-1])
-    return int(equal[begin:end].sum()), low + begin, low + end
+    begins = np.flatnonzero(equal)
+    if not len(begins):
+        return 0, low, low
+    # From each equal word on, the stretch may reach as far as the sum is no lower than before that word; it ends with an equal one.
+    highest = np.maximum.accumulate(sums[::-1])
+    last = len(equal) - np.searchsorted(highest, sums[begins])
+    count = np.searchsorted(begins, last) - np.arange(len(begins))
+    ends = begins[np.arange(len(begins)) + count - 1] + 1
+    best = int(np.lexsort((ends - begins, -count))[0])
+    return int(count[best]), low + int(begins[best]), low + int(ends[best])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +165,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in the longest one, and its range of words in the text, counted without
     punctuation. A passage has at least 12 equal words, or four fifths of a
     shorter item, and at most one different word for every four equal ones.
-    Case and punctuation don't matter. Items of fewer words than the shortest
-    mask are too short to tell from chance and never match; null texts have no
+    Case and punctuation don't matter. Items of fewer than eight words
+    are too short to tell from chance and never match; null texts have no
     words. Repeated rows give one result. ``text_hash`` tells apart texts that share an id.
     """
     spark = docs.sparkSession

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 from math import log10
 
 import numpy as np
@@ -202,6 +203,30 @@ def test_benchmark_passages_with_substituted_words(spark, docs, none):
     assert decontamination.without_benchmark(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_benchmark_passages_with_words_substituted_anywhere(spark):
+    items, rows = [], []
+    for length in range(15, 21):
+        item = [f"word{length}x{i}" for i in range(length)]
+        items.append((length, " ".join(item)))
+        for changes in range(1, length // 5 + 1):
+            for places in combinations(range(length), changes):
+                text = " ".join("other" if i in places else word for i, word in enumerate(item))
+                rows.append((len(rows), f"before it {text} after it", length, length - changes))
+    given = spark.createDataFrame(rows, "doc_id bigint, text string, item bigint, equal bigint")
+    found = decontamination.benchmark_overlaps(given, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in found.collect()} == {(doc, item, equal) for doc, _, item, equal in rows}
+
+
+def test_the_overlap_with_the_most_equal_words():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        equal = rng.random(rng.integers(1, 30)) < 0.75
+        ranges = [(int(equal[a:b].sum()), a - b) for a, b in combinations(range(len(equal) + 1), 2) if 5 * equal[a:b].sum() >= 4 * (b - a)]
+        count, begin, end = decontamination.best_overlap(np.where(equal, 1, 2), np.ones(len(equal)), 0)
+        assert (count, begin - end) == max(ranges, default=(0, 0))
+        assert count == equal[begin:end].sum()
+
+
 def test_token_counts_match_a_public_tokenizer(docs, none, texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
