@@ -10,8 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrlens.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from hrlens.llm.storage import stored
 from hrlens.session import checkpoint_dir
 
 
@@ -22,9 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose five-word shingles are at least 80% the same."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group whose five-word shingles are at least 80% the same: that with the smallest id.
+
+    Every row counts as a document of its own, also where ids are null or
+    repeated. A null id comes after all others.
+    """
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-documents")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = keyed.select("row", F.col("doc.doc_id").alias("id"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    kept = members.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("row"))
+    return keyed.join(kept.select("row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hrlens.llm import (
     decontamination,
     language_model,
@@ -131,6 +132,17 @@ def test_near_duplicates(docs, none, texts):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicate_stage_with_null_and_repeated_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (random_text(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (5, c), (5, c), (6, d), (6, e), (None, d), (4, c), (None, None), (None, None)]
+    given = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, row string")
+    left = corpus_pipeline.drop_near_duplicates(spark, given, "")
+    assert left.columns == given.columns
+    kept = [(None, a), (None, b), (4, c), (6, d), (6, e), (None, None), (None, None)]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(kept)
+
+
 @pytest.mark.parametrize("crowded", [5000, 1])
 def test_repeated_passages(docs, none, texts, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "BUCKET_STRETCHES", crowded)
