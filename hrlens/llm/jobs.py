@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlens.llm import (
     decontamination,
+    fill_in_middle,
+    fingerprints,
     language_model,
     mixing,
     near_duplicates,
@@ -16,6 +19,7 @@ from hrlens.llm import (
     repeated_passages,
     repetition,
     sharding,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -85,7 +89,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of tokens of every document under a public vocabulary."""
-    vocabulary = token_counts.ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = token_counts.ranked_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
     return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary)
 
 
@@ -93,3 +97,37 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds e-mail and IP addresses, card numbers and phone numbers."""
     docs = _table(spark, folder, "documents")
     return personal_data.find_personal_data(docs, personal_data.train(docs))
+
+
+def _tokenizer_file(name: str) -> str:
+    """The path of a tokenizer's file in the folder that the environment names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("set TOKENIZER_DIR to the folder that holds the tokenizers' files")
+    return os.path.join(folder, name)
+
+
+def gaps_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for learning to fill gaps, with digests of the result and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def near_fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most two bits."""
+    return fingerprints.near_fingerprints(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies go together in every document."""
+    models = [Path(_tokenizer_file(name)).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), *models)
