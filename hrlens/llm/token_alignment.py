@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 KNOWN_WINDOWS = 300_000
 # Separates the two ids of a pair in one number.
 _PAIR = 1 << 32
+# Ends the ids of the first tokenizer in a window.
+_END = -1
 
 
 def byte_characters() -> dict[str, int]:
@@ -89,46 +92,94 @@ class Aligner:
         self.a, self.b = ByteTokenizer(byte_model), PieceTokenizer(piece_model)
         self._sizes = [np.array([len(token) for token in own.tokens]) for own in (self.a, self.b)]
         self._spaced = [np.array([token.startswith(b" ") for token in own.tokens]) for own in (self.a, self.b)]
-        self._known: dict[tuple, tuple[str, tuple[int, ...]]] = {}
-
-    def align(self, text: str | None) -> Alignment:
-        """The groups of ``text``; none if it is empty or either tokenizer changes it."""
+        # Every id with what may follow it: in A another token or those of B, in B
+        # another token, group or window.
+        self._written = [f"{i}{mark}" for i in range(len(self.a.tokens)) for mark in ",|"]
+        self._written += [f"{i}{mark}" for i in range(len(self.b.tokens)) for mark in ",;\n"]
+        self._known: dict[bytes, tuple[str, tuple[int, ...]] | None] = {}
+
+    def align(self, texts: list[str | None]) -> list[Alignment]:
+        """The groups of each text; none if it is empty or a tokenizer changes it."""
+        cut = [self._windows(text) for text in texts]
+        wanted = set(chain.from_iterable(windows for _, _, windows in cut))
+        fresh = wanted.difference(self._known)
+        if len(self._known) + len(fresh) > KNOWN_WINDOWS:
+            self._known, fresh = {}, wanted
+        self._learn(list(fresh))
+        out = []
+        for n_a, n_b, windows in cut:
+            found = list(map(self._known.__getitem__, windows))
+            # Byte-level tokens always spell the text, so those of B do if every window agrees.
+            if not found or None in found:
+                out.append(Alignment(0, 0, "", []))
+                continue
+            groups, links = zip(*found, strict=True)
+            out.append(Alignment(n_a, n_b, ";".join(groups), list(chain.from_iterable(links))))
+        return out
+
+    def _windows(self, text: str | None) -> tuple[int, int, list[bytes]]:
+        """Encodes a text and cuts it where tokens of both that begin with a space start at the same byte."""
         if not text:
-            return Alignment(0, 0, "", [])
-        a, b = self.a.encode(" " + text), self.b.encode(text)
-        whole = (" " + text).encode()
-        if any(b"".join(map(own.tokens.__getitem__, ids)) != whole for own, ids in ((self.a, a), (self.b, b))):
-            return Alignment(0, 0, "", [])
+            return 0, 0, []
+        a, b = np.array(self.a.encode(" " + text), dtype=np.int32), np.array(self.b.encode(text), dtype=np.int32)
         starts, anchors = [], []
         for ids, sizes, spaced in zip((a, b), self._sizes, self._spaced, strict=True):
-            ids = np.array(ids)
             own = np.cumsum(sizes[ids]) - sizes[ids]
             starts.append(own)
             anchors.append(own[spaced[ids]])
         shared = np.intersect1d(*anchors, assume_unique=True)
-        cuts_a, cuts_b = (np.searchsorted(own, shared).tolist() for own in starts)
-        groups, links, known = [], [], self._known
-        for low_a, high_a, low_b, high_b in zip(cuts_a, [*cuts_a[1:], len(a)], cuts_b, [*cuts_b[1:], len(b)], strict=True):
-            key = (*a[low_a:high_a], None, *b[low_b:high_b])
-            found = known.get(key)
-            if found is None:
-                if len(known) >= KNOWN_WINDOWS:
-                    known.clear()
-                found = known[key] = self._window(a[low_a:high_a], b[low_b:high_b])
-            groups.append(found[0])
-            links += found[1]
-        return Alignment(len(a), len(b), ";".join(groups), links)
-
-    def _window(self, a: Sequence[int], b: Sequence[int]) -> tuple[str, tuple[int, ...]]:
-        """Cuts a window wherever tokens of both end at the same byte."""
-        ends_a, ends_b = (np.cumsum(sizes[list(ids)]) for sizes, ids in zip(self._sizes, (a, b), strict=True))
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, links, from_a, from_b = [], [], 0, 0
-        for to_a, to_b in zip((last_a + 1).tolist(), (last_b + 1).tolist(), strict=True):
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            links.append(a[to_a - 1] * _PAIR + b[to_b - 1])
-            from_a, from_b = to_a, to_b
-        return ";".join(groups), tuple(links)
+        if not len(shared) or shared[0]:
+            return 0, 0, []
+        return len(a), len(b), id_tuples(a, b, *(np.searchsorted(own, shared) for own in starts))
+
+    def _learn(self, windows: list[bytes]) -> None:
+        """Aligns new windows, all at once, and remembers the result; None where the tokens don't spell the same."""
+        split = [np.frombuffer(b"".join(windows), dtype=np.int32)]
+        window = np.repeat(np.arange(len(windows)), [len(ids) // 4 for ids in windows])
+        end = split[0] == _END
+        second = np.cumsum(end) > window
+        split = [split[0][~second], split[0][second & ~end]]
+        window_a, window_b = window[~second], window[second & ~end]
+        spelled = [b"".join(map(own.tokens.__getitem__, ids.tolist())) for own, ids in zip((self.a, self.b), split, strict=True)]
+        sizes_a, sizes_b = (sizes[ids] for sizes, ids in zip(self._sizes, split, strict=True))
+        sums = [np.bincount(of, weights=sizes, minlength=len(windows)) for of, sizes in ((window_a, sizes_a), (window_b, sizes_b))]
+        if spelled[0] != spelled[1] or not np.array_equal(*sums):
+            if len(windows) == 1:
+                self._known[windows[0]] = None
+                return
+            # Halves lead to the few windows at fault.
+            self._learn(windows[: len(windows) // 2])
+            self._learn(windows[len(windows) // 2 :])
+            return
+
+        (a, b), end_a, end_b = split, np.cumsum(sizes_a), np.cumsum(sizes_b)
+        last_a, last_b = np.isin(end_a, end_b, assume_unique=True), np.isin(end_b, end_a, assume_unique=True)
+        stop_a, stop_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        # The tokens of A in each group, then those of B, in one row.
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.repeat(np.append(0, stop_b[:-1]), np.diff(stop_a, prepend=0))] = a * 2 + last_a
+        closes = last_b.astype(np.int64) + (np.diff(window_b, append=len(windows)) > 0)
+        order[np.arange(len(b)) + np.repeat(stop_a, np.diff(stop_b, prepend=0))] = 2 * len(self.a.tokens) + b * 3 + closes
+        groups = "".join(map(self._written.__getitem__, order.tolist())).split("\n")
+        links = (a[last_a].astype(np.int64) * _PAIR + b[last_b]).tolist()
+        stops = np.cumsum(np.bincount(window_a[last_a], minlength=len(windows))).tolist()
+        for ids, group, low, high in zip(windows, groups, [0, *stops], stops, strict=False):
+            self._known[ids] = group, tuple(links[low:high])
+
+
+def id_tuples(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> list[bytes]:
+    """The ids of every window, those of A, an end mark and those of B, packed as 32-bit numbers.
+
+    Window ``i`` begins at token ``cuts_a[i]`` of A and ``cuts_b[i]`` of B.
+    """
+    ends_a, ends_b = np.append(cuts_a[1:], len(a)), np.append(cuts_b[1:], len(b))
+    number = np.arange(len(cuts_a))
+    packed = np.full(len(a) + len(b) + len(number), _END, dtype=np.int32)
+    packed[np.arange(len(a)) + np.repeat(cuts_b + number, ends_a - cuts_a)] = a
+    packed[np.arange(len(b)) + np.repeat(ends_a + number + 1, ends_b - cuts_b)] = b
+    stops = ((ends_a + ends_b + number + 1) * packed.itemsize).tolist()
+    raw = packed.tobytes()
+    return [raw[low:high] for low, high in zip([0, *stops[:-1]], stops, strict=True)]
 
 
 # One aligner for each Python worker, with the models it was made from.
@@ -150,8 +201,7 @@ def _aligned(docs: DataFrame, byte_model: bytes, piece_model: bytes) -> DataFram
         for batch in batches:
             for part in slices(batch):
                 columns = {name: [] for name in ("n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times")}
-                for text in part.column("text").to_pylist():
-                    found = aligner.align(text)
+                for found in aligner.align(part.column("text").to_pylist()):
                     pairs, times = np.unique(np.array(found.links, dtype=np.int64), return_counts=True)
                     digest = hashlib.sha256(found.groups.encode()).hexdigest() if found.n_a else ""
                     row = (found.n_a, found.n_b, len(found.links), digest, pairs, times)
