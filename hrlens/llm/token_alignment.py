@@ -26,7 +26,7 @@ from hrlens.llm.words import slices
 
 # How byte-level tokenizers cut a text before they merge bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WINDOWS = 300_000
+KNOWN_WINDOWS = 500_000
 # Separates the two ids of a pair in one number.
 _PAIR = 1 << 32
 # Ends the ids of the first tokenizer in a window.
@@ -57,8 +57,8 @@ class ByteTokenizer:
         self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
         self._encoding = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(text)
+    def encode(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
 
 class PieceTokenizer:
@@ -71,8 +71,8 @@ class PieceTokenizer:
             piece = self._model.id_to_piece(i)
             self.tokens.append(bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode())
 
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._model.encode(text), dtype=np.int32)
 
 
 @dataclass
@@ -82,7 +82,7 @@ class Alignment:
     n_a: int
     n_b: int
     groups: str
-    links: list[int]
+    links: np.ndarray
 
 
 class Aligner:
@@ -111,17 +111,17 @@ class Aligner:
             found = list(map(self._known.__getitem__, windows))
             # Byte-level tokens always spell the text, so those of B do if every window agrees.
             if not found or None in found:
-                out.append(Alignment(0, 0, "", []))
+                out.append(Alignment(0, 0, "", np.zeros(0, dtype=np.int64)))
                 continue
             groups, links = zip(*found, strict=True)
-            out.append(Alignment(n_a, n_b, ";".join(groups), list(chain.from_iterable(links))))
+            out.append(Alignment(n_a, n_b, ";".join(groups), np.fromiter(chain.from_iterable(links), dtype=np.int64)))
         return out
 
     def _windows(self, text: str | None) -> tuple[int, int, list[bytes]]:
         """Encodes a text and cuts it where tokens of both that begin with a space start at the same byte."""
         if not text:
             return 0, 0, []
-        a, b = np.array(self.a.encode(" " + text), dtype=np.int32), np.array(self.b.encode(text), dtype=np.int32)
+        a, b = self.a.encode(" " + text), self.b.encode(text)
         starts, anchors = [], []
         for ids, sizes, spaced in zip((a, b), self._sizes, self._spaced, strict=True):
             own = np.cumsum(sizes[ids]) - sizes[ids]
@@ -202,7 +202,7 @@ def _aligned(docs: DataFrame, byte_model: bytes, piece_model: bytes) -> DataFram
             for part in slices(batch):
                 columns = {name: [] for name in ("n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times")}
                 for found in aligner.align(part.column("text").to_pylist()):
-                    pairs, times = np.unique(np.array(found.links, dtype=np.int64), return_counts=True)
+                    pairs, times = np.unique(found.links, return_counts=True)
                     digest = hashlib.sha256(found.groups.encode()).hexdigest() if found.n_a else ""
                     row = (found.n_a, found.n_b, len(found.links), digest, pairs, times)
                     for column, value in zip(columns.values(), row, strict=True):
