@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.plans import checks as K
+from hrlens.plans import deliveries as D
+from hrlens.plans import employment as E
 from hrlens.plans import insights as I
 from hrlens.plans import models as M
 from hrlens.plans import org as O
@@ -383,6 +385,25 @@ def show_published_dataset(spark: SparkSession, folder: str, dataset: str = "wor
     return PL.read_dataset(_store(spark, folder), dataset)
 
 
+# How headcount and hiring develop together: people employed and leaving beside open requisitions and accepted offers.
+HIRING_AND_EXITS = """
+SELECT month_start, region, w.active_headcount, w.separations, r.open_reqs_end_of_month, r.accepts,
+       r.open_reqs_end_of_month / nullif(w.active_headcount, 0) AS open_share
+FROM workforce_monthly_region w JOIN recruiting_monthly_region r USING (month_start, region)
+"""
+
+
+def ask_stored_datasets(spark: SparkSession, folder: str, question: str = HIRING_AND_EXITS) -> DataFrame:
+    """The answer to an SQL query over the datasets as they were last published for ``folder``."""
+    return PL.ask(_store(spark, folder), question)
+
+
+def ask_published_datasets(spark: SparkSession, folder: str, question: str = HIRING_AND_EXITS) -> DataFrame:
+    """Publishes the datasets, then answers an SQL query over them."""
+    publish_dashboard_datasets(spark, folder)
+    return ask_stored_datasets(spark, folder, question)
+
+
 def read_published_dataset(spark: SparkSession, folder: str, dataset: str = "workforce_monthly_region") -> DataFrame:
     """Publishes the datasets, then reads one back."""
     publish_dashboard_datasets(spark, folder)
@@ -480,3 +501,46 @@ def requisition_backlog_ageing(
     spark: SparkSession, folder: str, start: datetime.date = R.DEFAULT_START, as_of: datetime.date = R.DEFAULT_AS_OF
 ) -> DataFrame:
     return R.requisition_backlog_ageing(tables(spark, folder), start, as_of)
+
+
+def label_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return K.label_suggestions(tables(spark, folder))
+
+
+def exits_by_last_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    return E.exits_by_last_assignment(tables(spark, folder))
+
+
+EMPLOYMENT_SKETCHES = "summaries/people_employed"
+
+
+def people_employed_any_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the sketches of who was employed, then counts people from them."""
+    store = _store(spark, folder)
+    store.write(E.employment_sketches(tables(spark, folder)), EMPLOYMENT_SKETCHES)
+    return E.people_employed_any_mix(store.read(EMPLOYMENT_SKETCHES))
+
+
+def leaving_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return E.leaving_risk_factors(E.leaving_cases(tables(spark, folder)))
+
+
+def hiring_budget_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return E.hiring_budget_outlook(tables(spark, folder))
+
+
+def apply_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings the raw tables stored for ``folder`` up to date with the extracts that it holds now."""
+    return D.apply_delivery_changes(spark, _raw_reader(spark, folder), _store(spark, folder))
+
+
+def load_readable_extracts(spark: SparkSession, folder: str, max_unreadable_share: float = 0.015) -> DataFrame:
+    return D.load_readable_extracts(spark, _raw_reader(spark, folder), _store(spark, folder), max_unreadable_share)
+
+
+def stream_stalled_applications(
+    spark: SparkSession, folder: str, as_of: datetime.date = R.DEFAULT_AS_OF, idle_limit: int = 14
+) -> DataFrame:
+    _, root = _stream_root(spark, folder, "stalled_applications")
+    feed = S.read_feed(spark, folder, STAGE_EVENTS)
+    return S.stream_stalled_applications(feed, tables(spark, folder), f"{root}/activity", f"{root}/checkpoint", as_of, idle_limit)

@@ -9,6 +9,7 @@ that a hot key never has to be shuffled row by row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def value_frequency(df: DataFrame, columns: Sequence[str], label: str) -> DataFr
     )
 
 
+def agreed_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each complete key whose rows are all equal; keys with different rows are left out.
+
+    The lowest and the highest row of a key are equal only if all of them are.
+    Both are found map-side, so a key repeated many times costs one row per task.
+    """
+    present = reduce(lambda a, b: a & b, [F.coalesce(F.col(c).cast("string"), F.lit("")) != "" for c in keys])
+    row = F.struct(*df.columns)
+    found = df.where(present).groupBy(*keys).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return found.where(F.col("low").eqNullSafe(F.col("high"))).select("low.*")
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Rows per key value (map-side combined, so a hot key costs one row per task)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlens.functions import vocab as V
-from hrlens.functions.parsing import iso_date, parse_date, parse_int, parse_number, repair_end
+from hrlens.functions.parsing import iso_date, parse_date, parse_int, parse_number
 from hrlens.functions.text import map_label, match_key, trimmed
 from hrlens.operators import quality as Q
 from hrlens.plans.clean import CleanTables, clean_employee_events
@@ -306,7 +306,7 @@ UNMAPPED_SCOPE = {
         "location_id": ("int", None),
         "job_id": ("int", None),
         "opened_date": ("date", None),
-        "closed_date": ("closed_date", None),
+        "closed_date": ("date", None),
         "target_start_date": ("date", None),
         "req_status": ("closed", V.REQ_STATUS),
         "headcount_type": ("closed", V.HEADCOUNT_TYPE),
@@ -334,8 +334,6 @@ def _unrecognised(column: str, kind: str, vocab) -> F.Column:
         return iso_date(c).isNull()
     if kind == "date":
         return parse_date(c).isNull()
-    if kind == "closed_date":
-        return repair_end(parse_date(F.col("opened_date")), parse_date(c)).isNull()
     if kind == "int":
         return parse_int(c).isNull()
     if kind == "number":
@@ -347,13 +345,18 @@ def _unrecognised(column: str, kind: str, vocab) -> F.Column:
     return ~match_key(c).isin(*V.all_spellings(vocab))
 
 
-def unmapped_value_report(t: CleanTables) -> DataFrame:
-    """Raw values the cleaning rules do not recognise, with their row counts, in one pass per extract."""
+def unmapped_value_report(t: CleanTables, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Raw values the cleaning rules do not recognise, with their row counts, in one pass per extract.
+
+    ``kinds`` limits the report to columns that are read in these ways.
+    """
     frames = []
     for table, scope in UNMAPPED_SCOPE.items():
         raw = t.raw(table)
         items = []
         for column, (kind, vocab) in scope.items():
+            if kinds and kind not in kinds:
+                continue
             value = F.col(column).cast("string")
             present = value.isNotNull() & ~trimmed(value).isin("", "NULL")
             bad = present & _unrecognised(column, kind, vocab)
@@ -367,10 +370,49 @@ def unmapped_value_report(t: CleanTables) -> DataFrame:
     return _union(frames)
 
 
-def row_fingerprint(df: DataFrame) -> F.Column:
+LABEL_KINDS = ("closed", "open")
+# A suggestion needs at most so many changed characters.
+MAX_CHANGES = 2
+
+
+def _compared(c: Column) -> Column:
+    """A label without the differences that never matter: case, separators and padding."""
+    return F.trim(F.regexp_replace(F.lower(c), r"(?U)[\s_-]+", " "))
+
+
+def label_suggestions(t: CleanTables) -> DataFrame:
+    """The known label that each unrecognised spelling probably means, by the number of changed characters.
+
+    A suggestion may change at most ``MAX_CHANGES`` characters and fewer than half of
+    them. Known spellings are a short list for each column, so every unrecognised
+    value is compared with all of its column's.
+    """
+    known = []
+    for table, scope in UNMAPPED_SCOPE.items():
+        for column, (kind, vocab) in scope.items():
+            if kind in LABEL_KINDS:
+                pairs = [F.struct(_compared(F.lit(s)).alias("spelling"), F.lit(label).alias("label")) for label, own in vocab.items() for s in own]
+                known += [F.lit(f"{table}.{column}"), F.array(*pairs)]
+    found = unmapped_value_report(t, LABEL_KINDS)
+    found = found.withColumn("compared", _compared(F.col("raw_value")))
+    spellings = F.create_map(*known)[F.concat_ws(".", "table_name", "column_name")]
+    near = F.array_min(F.transform(spellings, lambda s: F.struct(F.levenshtein(F.col("compared"), s["spelling"]).alias("changes"), s["label"].alias("label"))))
+    found = found.withColumn("near", near)
+    close = (F.col("near.changes") <= MAX_CHANGES) & (F.col("near.changes") * 2 < F.char_length("compared"))
+    return found.select(
+        "table_name",
+        "column_name",
+        "raw_value",
+        "row_count",
+        F.when(close, F.col("near.label")).alias("suggested_label"),
+        F.when(close, F.col("near.changes")).alias("changes"),
+    )
+
+
+def row_fingerprint(df: DataFrame, salt: int = 0) -> F.Column:
     """A 64-bit hash of a whole row, NULL positions included (Spark's hash skips NULLs)."""
     nulls = F.array(*[F.col(c).isNull() for c in df.columns])
-    return F.xxhash64(nulls, *[F.col(c) for c in df.columns])
+    return F.xxhash64(F.lit(salt), nulls, *[F.col(c) for c in df.columns])
 
 
 def duplicate_extract_rows(t: CleanTables) -> DataFrame:
@@ -427,8 +469,8 @@ def duplicate_extract_rows(t: CleanTables) -> DataFrame:
 # Columns whose approximate distinct count is below this are counted exactly.
 EXACT_DISTINCT_BELOW = 1_000
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++);
-# 2% keeps the 5% error allowance at 2.5 standard deviations.
-DISTINCT_RSD = 0.02
+# 1% keeps the 5% error allowance at 5 standard deviations, over dozens of columns.
+DISTINCT_RSD = 0.01
 
 PROFILE_SCHEMA = (
     "table_name string, column_name string, rows bigint, null_rows bigint, "

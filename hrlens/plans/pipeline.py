@@ -163,11 +163,18 @@ def publish_dashboard_datasets(
     return _result(spark, rows, "dataset_name string, rows_written bigint")
 
 
-def register_published(store: TableStore) -> list[str]:
-    """Exposes the stored clean tables and the published datasets to SQL by name."""
-    frames = {name: store.read(f"{CLEAN_AREA}/{name}") for name in CLEANERS}
-    frames.update({name: store.read(f"{DATASET_AREA}/{name}") for name in DISPLAY_ORDER})
-    return register_all(frames)
+def ask(store: TableStore, question: str) -> DataFrame:
+    """The answer to an SQL query over the published datasets, which go by their names.
+
+    The query runs in a session of its own that knows no other temporary names and
+    reads no files by path. In parentheses only a query is valid SQL, so a statement that would
+    write is refused before anything runs.
+    """
+    apart = store.spark.newSession()
+    apart.conf.set("spark.sql.runSQLOnFiles", "false")
+    published = TableStore(apart, store.root)
+    register_all({name: published.read(f"{DATASET_AREA}/{name}") for name in DISPLAY_ORDER})
+    return apart.sql(f"SELECT * FROM (\n{question.strip().rstrip(';')}\n)")
 
 
 def read_dataset(store: TableStore, name: str) -> DataFrame:

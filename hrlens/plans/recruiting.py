@@ -90,6 +90,7 @@ def recruiting_months(reqs: DataFrame, per_req: DataFrame, start: _dt.date) -> D
 
 def recruiting_monthly_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
     """Monthly backlog, openings, application outcomes, conversion and time to fill per region."""
+    start = start.replace(day=1)
     # Both serve several measures below, so each extract is read and cleaned once.
     listed = settle(
         requisitions_with_region(
@@ -158,6 +159,7 @@ def recruiting_monthly_region(t: CleanTables, start: _dt.date = DEFAULT_START) -
 
 def source_quality_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
     """Applications, offers, accepts, hires and conversion per month, region and source."""
+    start = start.replace(day=1)
     agg = outcomes_by_region(outcomes_by_requisition(t, start, "source_clean"), requisition_regions(t), "source_clean")
     return agg.select(
         "month_start",
@@ -185,6 +187,7 @@ def stage_reach(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
     Repeated stage events collapse before the join to applications, so a
     duplicated event can never change a count.
     """
+    start = start.replace(day=1)
     stages = (
         t.stages.where(
             F.col("stage_month").isNotNull()
@@ -269,7 +272,7 @@ def requisition_backlog_ageing(
     dates at which it was open.
     """
     month_ends = F.transform(
-        F.sequence(F.trunc(F.lit(start), "month"), F.lit(as_of), F.expr("interval 1 month")), F.last_day
+        F.sequence(F.trunc(F.lit(start), "month"), F.greatest(F.lit(as_of), F.lit(start)), F.expr("interval 1 month")), F.last_day
     )
     dates = F.array_append(F.filter(month_ends, lambda day: day < F.lit(as_of)), F.lit(as_of))
     opened, closed = F.col("opened_date"), F.col("closed_date")

@@ -8,6 +8,9 @@ filtered here; the cleaning jobs do that.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ EMPLOYEE_EVENTS = "fct_employee_events"
 REQUISITIONS = "fct_requisitions"
 APPLICATIONS = "fct_candidates"
 STAGE_EVENTS = "fct_candidate_stage_events"
+# The terms approved for requisitions. Only some jobs need them, so they are no part of ALL_EXTRACTS.
+APPROVALS = "fct_requisition_approvals"
 
 DIMENSIONS = (DEPARTMENTS, LOCATIONS, JOBS)
 FACTS = (SNAPSHOTS, EMPLOYEE_EVENTS, REQUISITIONS, APPLICATIONS, STAGE_EVENTS)
@@ -50,13 +55,26 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str | None =
         except AnalysisException as missing:
             if fmt == "parquet" or missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-    rows = spark.read.csv(
-        extract_path(folder, name, "csv"), header=True, inferSchema=False, multiLine=True, escape='"', nullValue=MISSING
-    )
+    rows = _read_csv(spark, extract_path(folder, name, "csv"))
     key = DIMENSION_KEYS.get(name)
     return rows.withColumn(key, F.col(key).cast("bigint")) if key else rows
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All files of an export as text. Files may order their columns differently, so each order is read apart."""
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"', "nullValue": MISSING}
+    rows = spark.read.csv(path, **options)
+    files = [unquote(file) for file in rows.inputFiles()]
+    if len(files) < 2:
+        return rows
+    by_columns: dict[tuple, list[str]] = {}
+    for file in files:
+        by_columns.setdefault(tuple(spark.read.csv(file, **options).columns), []).append(file)
+    if len(by_columns) == 1:
+        return rows
+    return reduce(DataFrame.unionByName, [spark.read.csv(own, **options) for own in by_columns.values()])
+
+
 def read_extracts(spark: SparkSession, folder: str, names=ALL_EXTRACTS, fmt: str | None = None) -> dict:
     """Reads several extracts into a ``{name: DataFrame}`` dictionary."""
     return {name: read_extract(spark, folder, name, fmt) for name in names}

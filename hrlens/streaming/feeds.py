@@ -21,7 +21,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrlens.functions.vocab import UNKNOWN_STAGE_ORDER
 from hrlens.plans.clean import CleanTables, clean_applications, clean_employee_events, clean_stage_events
+from hrlens.plans.employment import trusted
 from hrlens.plans.recruiting import DEFAULT_START, applications_with_region
 from hrlens.sources.extracts import extract_path
 from hrlens.sources.store import TableStore
@@ -163,6 +165,31 @@ def stream_application_intake(feed: DataFrame, store: TableStore, name: str, che
     )
 
 
+def stream_stalled_applications(
+    feed: DataFrame, tables: CleanTables, activity_path: str, checkpoint: str, as_of: _dt.date, idle_limit: int
+) -> DataFrame:
+    """Applications in process that nobody has moved for more than ``idle_limit`` days before ``as_of``.
+
+    The stream only adds the dates of stage events to a table; the list takes each
+    application's latest. So the order, lateness and repetition of events don't matter, no
+    state is kept, and the list can be drawn up for any date.
+    """
+    events = clean_stage_events(feed).select("candidate_app_id", "stage_date", "stage_order")
+    query = events.where("stage_date is not null and candidate_app_id <> ''").writeStream.format("parquet")
+    _run(query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(activity_path))
+    seen = feed.sparkSession.read.schema(events.schema).parquet(activity_path).where(F.col("stage_date") <= F.lit(as_of))
+    known_stage = F.when(F.col("stage_order") != UNKNOWN_STAGE_ORDER, F.col("stage_order"))
+    seen = seen.groupBy("candidate_app_id").agg(F.max("stage_date").alias("moved"), F.max(known_stage).alias("furthest"))
+    apps = trusted(tables, "clean_applications").where(F.col("final_outcome_clean") == "In Process")
+    applied = F.when(F.col("application_date") <= F.lit(as_of), F.col("application_date"))
+    apps = apps.select("candidate_app_id", "req_id", applied.alias("applied")).join(seen, "candidate_app_id", "left")
+    apps = apps.withColumn("last_activity_date", F.greatest("applied", "moved"))
+    idle = F.datediff(F.lit(as_of), "last_activity_date")
+    return apps.where(idle > idle_limit).select(
+        "candidate_app_id", "req_id", "last_activity_date", idle.alias("idle_days"), F.coalesce("furthest", F.lit(1)).alias("furthest_stage_order")
+    )
+
+
 def stream_funnel_stage_reach(
     feed: DataFrame,
     tables: CleanTables,

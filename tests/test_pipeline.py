@@ -36,12 +36,11 @@ def test_refresh_stores_every_stage_and_reruns_identically(spark):
     published = {name: normalise(PL.read_dataset(store, name).collect()) for name in PL.DISPLAY_ORDER}
     second = PL.refresh_hr_reporting(spark, reader(spark, where), store).collect()
     assert normalise(first) == normalise(second)
-    names = PL.register_published(store)
-    assert spark.sql("SELECT count(*) FROM workforce_monthly_region").first()[0] == len(published["workforce_monthly_region"])
-    assert "clean_stage_events" in names
+    assert PL.ask(store, "SELECT count(*) FROM workforce_monthly_region").first()[0] == len(published["workforce_monthly_region"])
     for name, rows in published.items():
-        assert normalise(PL.read_dataset(store, name).collect()) == rows
-        assert rows == normalise(getattr(jobs, name)(spark, where).collect())
+        stored = PL.read_dataset(store, name)
+        assert normalise(stored.collect()) == rows
+        assert normalise(stored.drop("display_position").collect()) == normalise(getattr(jobs, name)(spark, where).collect())
 
 
 def test_clean_layer_keeps_row_counts_and_matches_jobs(spark):
@@ -147,3 +146,12 @@ def test_csv_values_survive_exactly(spark):
     read = read_extract(spark, f"file://{root}", "dim_location")
     assert read.dtypes == made.dtypes
     assert sorted(map(repr, read.collect())) == sorted(map(repr, made.collect()))
+
+
+def test_csv_files_may_order_their_columns_differently(spark):
+    root = tempfile.mkdtemp(prefix="csv orders-")
+    rows = spark.createDataFrame([("R1", "Open"), ("R2", None)], "req_id string, req_status string")
+    for frame in (rows, rows.select("req_status", "req_id")):
+        frame.write.mode("append").csv(f"{root}/fct_requisitions.csv", header=True)
+    found = read_extract(spark, root, "fct_requisitions").groupBy("req_id", "req_status").count().collect()
+    assert {tuple(row) for row in found} == {("R1", "Open", 2), ("R2", None, 2)}

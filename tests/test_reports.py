@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from conftest import folder
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hrlens import jobs
 from hrlens.functions import vocab as V
+from hrlens.functions.parsing import parse_date
 from hrlens.plans import checks
 from hrlens.plans.checks import UNMAPPED_SCOPE
 
@@ -81,3 +83,23 @@ def test_duplicate_rows_survive_fingerprint_collisions(spark, monkeypatch):
     # Every row gets the same fingerprint, so only the full-row comparison separates them.
     monkeypatch.setattr(checks, "row_fingerprint", lambda df: F.lit(7).cast("long"))
     assert _department_counts(spark, t) == (10, 6, 4)
+
+
+def test_close_dates_that_can_be_read_are_recognised(spark):
+    tables = jobs.tables(spark, folder("sf0.01"))
+    listed = [r.raw_value for r in checks.unmapped_value_report(tables).where("column_name = 'closed_date'").collect()]
+    readable = spark.createDataFrame([(v,) for v in listed], "v string").where(parse_date(F.col("v")).isNotNull())
+    assert readable.count() == 0
+
+
+def test_a_start_within_a_month_counts_from_its_first_day(spark):
+    where = folder("odd")
+    found = [
+        [tuple(r) for r in jobs.recruiting_monthly_region(spark, where, dt.date(2023, 3, day)).orderBy("month_start", "region").collect()]
+        for day in (1, 15)
+    ]
+    assert found[0] == found[1] != []
+
+
+def test_backlog_before_its_start_is_empty(spark):
+    assert jobs.requisition_backlog_ageing(spark, folder("odd"), dt.date(2024, 3, 5), dt.date(2024, 1, 31)).count() == 0
