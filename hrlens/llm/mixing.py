@@ -8,6 +8,7 @@ no rounding.
 
 The count comes from inverting the distribution at a uniform number hashed
 from the document's key and a seed, so a lost task makes the same copies again.
+Documents without a key draw a seeded random number of their own, or all of them would be kept or lost together.
 """
 
 from __future__ import annotations
@@ -77,23 +78,23 @@ def mix_sources(
     The result has the columns of ``docs`` and ``copy``, numbered from 1; an
     input column of that name is replaced. Documents with a null source form a
     source of their own, which weighs nothing when ``weights`` are given. Rows
-    that share a key get the same number of copies.
+    that share a key get the same number of copies; rows without one each draw their own.
     """
     rates = stored(repetition_rates(docs, weights, source, size).select(F.struct("source").alias("source"), "steps"), "source-rates")
     few = rates.count() <= MAX_BROADCAST_SOURCES
     # Whole rows travel as one column, so no name in them can clash. A struct
     # equals another when both hold null, so a null source finds its rate.
+    draw = F.when(F.col(key).isNull(), F.rand(seed)).otherwise(uniform(F.col(key), F.lit(seed)))
     packed = docs.select(
         F.struct(F.col(source).alias("source")).alias("source"),
-        F.col(key).alias("key"),
+        draw.alias("draw"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("row"),
     )
-    draw = uniform(F.col("key"), F.lit(seed))
     counted = packed.join(F.broadcast(rates) if few else rates, "source").select(
-        "key", "row", F.size(F.filter("steps", lambda most: most <= draw)).alias("copies")
+        "draw", "row", F.size(F.filter("steps", lambda most: most <= F.col("draw"))).alias("copies")
     )
     repeated = counted.where("copies > 0").select(
-        "key", "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+        "draw", "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     )
-    placed = repeated.select("row", "copy", F.xxhash64("key", "copy", F.lit(seed + 1)).alias("place"))
+    placed = repeated.select("row", "copy", F.xxhash64("draw", "copy", F.lit(seed + 1)).alias("place"))
     return placed.repartition("place").sortWithinPartitions("place").select("row.*", "copy")

@@ -1,7 +1,8 @@
 """Random shards for training, written by a two-pass external shuffle.
 
 Pass one scatters the records with seeded hashes: each goes to a shard and,
-within it, to one of several buckets that fit in a task's memory. Pass two
+within it, to one of several buckets that fit in a task's memory. The hash takes in the
+record's number, so equal records spread over all buckets. Pass two
 shuffles each bucket as an array (Spark's ``shuffle`` is a Fisher-Yates
 shuffle) and numbers its records. Every record crosses the network once, no
 global sort is needed, and no task ever holds more than one bucket.
@@ -18,9 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrlens.llm.storage import stored
+
 BUCKET_BYTES = 32 << 20
-# The table of bucket sizes is broadcast. Buckets grow beyond BUCKET_BYTES rather than in number above this.
-MAX_BUCKETS = 500_000
+# The table of bucket sizes is broadcast. Above this number, enough for 128 TB, buckets grow beyond BUCKET_BYTES.
+MAX_BUCKETS = 4_000_000
 
 
 def shard_of(keys: Sequence[str | Column], shards: int, seed: int = 0) -> Column:
@@ -42,12 +45,13 @@ def shuffle_into_shards(
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 100)).first()[0] or 0
     buckets = max(1, min(-(-total // (bucket_bytes * shards)), MAX_BUCKETS // shards))
-    identity = [F.col(key), F.col(text)]
+    place = F.xxhash64(F.col(key), F.monotonically_increasing_id(), F.lit(seed + 1))
     placed = docs.select(
-        shard_of([key], shards, seed).alias("shard"),
-        # The text takes part, so copies of one key still spread over the shard's buckets.
-        F.pmod(F.xxhash64(*identity, F.lit(seed + 1)), F.lit(buckets)).alias("bucket"),
-        F.struct(F.xxhash64(*identity).alias("order"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).alias("record"),
+        shard_of([key], shards, seed).alias("shard"), place.alias("order"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    )
+    # Written once: sizes and records must see the same numbers.
+    placed = stored(placed, "scattered-records").select(
+        "shard", F.pmod("order", F.lit(buckets)).alias("bucket"), F.struct("order", "row").alias("record")
     )
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -69,5 +73,5 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Writes one folder of Parquet files per shard; each file holds whole buckets in slot order."""
-    sharded.write.partitionBy("shard").parquet(path)
+    """Writes one folder of Parquet files per shard, each file in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
