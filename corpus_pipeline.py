@@ -62,10 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents in ``folder``; each result is written and read again."""
+    """Applies all stages to the documents in ``folder``; each result is written and read again, the last in a folder for each shard."""
     root = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{root}/{number}")
-        docs = spark.read.parquet(f"{root}/{number}")
+        result = stage(spark, docs, folder)
+        if stage is shuffle_into_shards:
+            sharding.write_shards(result, f"{root}/{number}")
+        else:
+            result.write.parquet(f"{root}/{number}")
+        docs = spark.read.parquet(f"{root}/{number}").select(*result.columns)
     return docs
