@@ -5,6 +5,7 @@
     python -m hrlens recruiting_monthly_region /data/hr/2025-12 --out /data/out/recruiting
     python -m hrlens load_snapshot_month /data/hr/2025-12 --month 2025-12-01
     python -m hrlens show_published_dataset /data/hr/2025-12 --dataset headcount_segments
+    python -m hrlens ask_stored_datasets /data/hr/2025-12 --question "SELECT max(month_start) FROM workforce_monthly_region"
 
 Without ``--out`` the result is shown; with it, the result is written as
 Parquet to a new folder (the command refuses to write into an existing one).
@@ -38,9 +39,11 @@ def main(argv=None) -> None:
     for name, meaning in (("start", "first reporting day"), ("as-of", "day that ages are counted to"), ("month", "month to load")):
         parser.add_argument(f"--{name}", type=datetime.date.fromisoformat, help=f"{meaning}, as yyyy-mm-dd")
     parser.add_argument("--dataset", help="published dataset to read")
+    parser.add_argument("--question", help="SQL query over the published datasets")
+    parser.add_argument("--max-unreadable-share", type=float, help="largest share of unreadable dates in an accepted extract")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
-    options = {name: getattr(args, name) for name in ("start", "as_of", "month", "dataset") if getattr(args, name) is not None}
+    options = {name: getattr(args, name) for name in ("start", "as_of", "month", "dataset", "question", "max_unreadable_share") if getattr(args, name) is not None}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
 
