@@ -172,14 +172,15 @@ def leaving_risk_factors(cases: DataFrame) -> DataFrame:
     return sums.join(fitted, ["factor", "value"]).select("factor", "value", "cases", "exits", F.exp("effect").alias("odds_ratio"))
 
 
-def _money(c: str) -> Column:
+def money(c: str) -> Column:
+    """An amount in dollars, written with or without spaces, commas and a leading sign."""
     return parse_number(F.regexp_replace(F.regexp_replace(F.col(c), "[ ,]", ""), r"^\$", ""))
 
 
 def approved_terms(approvals: DataFrame) -> DataFrame:
     """Openings and pay band of every requisition whose approval is clear: one row, whole openings and both salaries."""
     rows = agreed_rows(approvals.withColumn("req_id", trimmed(F.col("req_id"))), ["req_id"])
-    openings, low, high = parse_number(F.col("openings")), _money("salary_min_usd"), _money("salary_max_usd")
+    openings, low, high = parse_number(F.col("openings")), money("salary_min_usd"), money("salary_max_usd")
     terms = rows.select("req_id", openings.alias("openings"), F.least(low, high).alias("lowest"), F.greatest(low, high).alias("highest"))
     return terms.where((openings > 0) & (openings == F.floor(openings)) & low.isNotNull() & high.isNotNull())
 

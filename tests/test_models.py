@@ -34,10 +34,9 @@ def errors(pred) -> tuple[float, float]:
     return (pred.predicted_days - actual).abs().mean(), (actual.median() - actual).abs().mean()
 
 
-def test_time_to_fill_is_no_worse_than_the_median(spark):
-    # Opening attributes say next to nothing about the time to fill in these extracts.
+def test_time_to_fill_is_clearly_better_than_the_median(spark):
     model, median = errors(jobs.time_to_fill_model(spark, folder("sf0.1")))
-    assert model <= 1.01 * median
+    assert model <= 0.95 * median
 
 
 def test_time_to_fill_learns_from_job_levels(spark):
@@ -49,7 +48,9 @@ def test_time_to_fill_learns_from_job_levels(spark):
     ]
     levels = [(i, "Seller", "Sales", f"L{i}", "Y") for i in range(5)]
     made = {name: rows for name, (_, rows) in EXTRACTS.items()} | {"fct_requisitions": reqs, "dim_job": levels}
-    tables = CleanTables.from_frames({name: spark.createDataFrame(rows, EXTRACTS[name][0]) for name, rows in made.items()})
+    frames = {name: spark.createDataFrame(rows, EXTRACTS[name][0]) for name, rows in made.items()}
+    terms = "req_id string, openings string, salary_min_usd string, salary_max_usd string, work_arrangement string, min_years_experience string"
+    tables = CleanTables.from_frames(frames | {"fct_requisition_approvals": spark.createDataFrame([], terms)})
     model, median = errors(M.time_to_fill_model(tables))
     assert model < 0.5 * median
 
