@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlens.plans import checks as K
 from hrlens.plans import deliveries as D
+from hrlens.plans import disclosure
 from hrlens.plans import employment as E
 from hrlens.plans import insights as I
 from hrlens.plans import models as M
@@ -529,6 +530,10 @@ def hiring_budget_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return E.hiring_budget_outlook(tables(spark, folder))
 
 
+def public_headcount_release(spark: SparkSession, folder: str) -> DataFrame:
+    return disclosure.public_headcount_release(tables(spark, folder))
+
+
 def apply_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Brings the raw tables stored for ``folder`` up to date with the extracts that it holds now."""
     return D.apply_delivery_changes(spark, _raw_reader(spark, folder), _store(spark, folder))
