@@ -526,6 +526,10 @@ def leaving_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
     return E.leaving_risk_factors(E.leaving_cases(tables(spark, folder)))
 
 
+def exits_explained(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    return E.exits_explained(tables(spark, folder), months)
+
+
 def hiring_budget_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return E.hiring_budget_outlook(tables(spark, folder))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hrlens.functions.parsing import parse_number
 from hrlens.functions.text import trimmed
 from hrlens.functions.vocab import UNKNOWN_BAND
+from hrlens.operators.combinations import explain_rise
 from hrlens.operators.quality import agreed_rows
 from hrlens.plans.checks import TABLE_KEYS
 from hrlens.plans.clean import CleanTables
@@ -124,16 +125,23 @@ def people_employed_any_mix(sketches: DataFrame) -> DataFrame:
 RISK_FACTORS = ("tenure_band", "job_level", "region", "department_id", "part_time")
 
 
-def leaving_cases(t: CleanTables) -> DataFrame:
-    """Months of active employees and exits in the month after, summed per combination of factors."""
+def months_at_risk(t: CleanTables) -> DataFrame:
+    """Months of active employees, with ``left`` set where the employee leaves in the month after.
+
+    The latest month is left out, as nobody knows yet who leaves after it.
+    """
     months = trusted(t, "clean_employee_snapshots")
     left = months.where(F.col("employment_status_clean") == "Terminated")
     left = left.select("employee_id", F.add_months("month_start", -1).alias("month_start"), F.lit(1).alias("left"))
     latest = months.agg(F.max("month_start")).scalar()
     cases = months.where((F.col("is_active_flag") == 1) & (F.col("month_start") < latest))
-    cases = with_label(with_label(cases, t.jobs, "job_id", "job_level"), t.locations, "location_id", "region")
     cases = cases.withColumn("part_time", F.when(F.col("fte") < 1, "yes").otherwise("no"))
-    cases = cases.join(left, ["employee_id", "month_start"], "left")
+    return cases.join(left, ["employee_id", "month_start"], "left")
+
+
+def leaving_cases(t: CleanTables) -> DataFrame:
+    """Months of active employees and exits in the month after, summed per combination of factors."""
+    cases = with_label(with_label(months_at_risk(t), t.jobs, "job_id", "job_level"), t.locations, "location_id", "region")
     factors = [F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in RISK_FACTORS]
     return cases.groupBy(*factors).agg(F.count(F.lit(1)).alias("cases"), F.count("left").alias("exits"))
 
@@ -172,6 +180,36 @@ def leaving_risk_factors(cases: DataFrame) -> DataFrame:
     return sums.join(fitted, ["factor", "value"]).select("factor", "value", "cases", "exits", F.exp("effect").alias("odds_ratio"))
 
 
+# What may explain a rise in exits, alone or together.
+EXIT_TRAITS = ("department_name_clean", "location_name_clean", "region", "job_family", "job_level", "tenure_band", "part_time", "manager_id")
+
+
+def exits_explained(t: CleanTables, months: int = 12) -> DataFrame:
+    """Which groups of employees explain a rise in exits over the last ``months`` months, against as many before.
+
+    A group is any combination of department, location, region, job family and
+    level, tenure, part-time work and manager. Exits are set against the months
+    that its members were employed, so growth alone is no rise.
+    """
+    ids = ["department_id", "location_id", "job_id", "tenure_band", "part_time", "manager_id"]
+    at_risk = months_at_risk(t)
+    newest = at_risk.agg(F.max("month_start").alias("day")).select(_months("day")).scalar()
+    age = newest - _months("month_start")
+    late, left = age < months, F.col("left").isNotNull()
+    cases = at_risk.where(age < 2 * months).groupBy(*ids).agg(
+        F.count_if(~late).alias("cases_before"),
+        F.count_if(~late & left).alias("events_before"),
+        F.count_if(late).alias("cases_after"),
+        F.count_if(late & left).alias("events_after"),
+    )
+    cases = with_label(cases, t.departments, "department_id", "department_name_clean")
+    for key, dimension, labels in (("location_id", t.locations, ("location_name_clean", "region")), ("job_id", t.jobs, ("job_family", "job_level"))):
+        for label in labels:
+            cases = with_label(cases, dimension, key, label)
+    found = explain_rise(cases, EXIT_TRAITS)
+    return found.withColumnsRenamed({"events_before": "exits_before", "events_after": "exits_after", "excess_events": "excess_exits"})
+
+
 def money(c: str) -> Column:
     """An amount in dollars, written with or without spaces, commas and a leading sign."""
     return parse_number(F.regexp_replace(F.regexp_replace(F.col(c), "[ ,]", ""), r"^\$", ""))
