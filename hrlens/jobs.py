@@ -417,7 +417,7 @@ def read_published_dataset(spark: SparkSession, folder: str, dataset: str = "wor
 
 # Bumped whenever a stream's query changes shape, so a restart never tries to
 # resume from state written by an incompatible earlier query.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 # Table with the number of stage events that had no id.
 NULL_ID_COUNT = f"streams/{STREAM_LAYOUT}/stage_event_dedup/null_id_count"
 
@@ -450,9 +450,8 @@ def stream_application_intake(spark: SparkSession, folder: str) -> DataFrame:
 def stream_funnel_stage_reach(spark: SparkSession, folder: str) -> DataFrame:
     store, root = _stream_root(spark, folder, "funnel_stage_reach")
     feed = S.read_feed(spark, folder, STAGE_EVENTS)
-    return S.stream_funnel_stage_reach(
-        feed, tables(spark, folder), store, f"streams/{STREAM_LAYOUT}/funnel_stage_reach/result", f"{root}/checkpoint"
-    )
+    result = f"streams/{STREAM_LAYOUT}/funnel_stage_reach/result"
+    return S.stream_funnel_stage_reach(feed, tables(spark, folder), store, result, f"{root}/reached", f"{root}/checkpoint")
 
 
 # Models

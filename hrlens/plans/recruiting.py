@@ -181,42 +181,31 @@ def applications_with_region(t: CleanTables) -> DataFrame:
     return apps.join(requisition_regions(t), "req_id", "inner")
 
 
+def reached_stages(stage_events: DataFrame, start: _dt.date = DEFAULT_START) -> DataFrame:
+    """The months in which applications reached each stage, once each, from clean stage events (a table or a stream)."""
+    known = F.col("stage_name_clean").isNotNull() & F.col("candidate_app_id").isNotNull()
+    stages = stage_events.where((F.col("stage_month") >= F.lit(start.replace(day=1))) & known)
+    return stages.select(F.col("stage_month").alias("month_start"), "stage_order", "stage_name_clean", "candidate_app_id").dropDuplicates()
+
+
+def with_outcomes(reached: DataFrame, t: CleanTables) -> DataFrame:
+    """Distinct (month, region, stage, application, outcome flags) tuples of the funnel, from ``reached_stages``."""
+    apps = applications_with_region(t).select("candidate_app_id", "region", "has_accept_flag", "is_hired_flag")
+    columns = ["month_start", "region", "stage_order", "stage_name_clean", "candidate_app_id", "has_accept_flag", "is_hired_flag"]
+    return reached.join(apps, "candidate_app_id", "inner").select(*columns).distinct()
+
+
 def stage_reach(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
     """Distinct (month, region, stage, application, outcome flags) tuples of the funnel.
 
     Repeated stage events collapse before the join to applications, so a
     duplicated event can never change a count.
     """
-    start = start.replace(day=1)
-    stages = (
-        t.stages.where(
-            F.col("stage_month").isNotNull()
-            & (F.col("stage_month") >= F.lit(start))
-            & F.col("stage_name_clean").isNotNull()
-            & F.col("candidate_app_id").isNotNull()
-        )
-        .select("stage_month", "stage_order", "stage_name_clean", "candidate_app_id")
-        .distinct()
-    )
-    apps = applications_with_region(t).select("candidate_app_id", "region", "has_accept_flag", "is_hired_flag")
-    return (
-        stages.join(apps, "candidate_app_id", "inner")
-        .select(
-            F.col("stage_month").alias("month_start"),
-            "region",
-            "stage_order",
-            "stage_name_clean",
-            "candidate_app_id",
-            "has_accept_flag",
-            "is_hired_flag",
-        )
-        .distinct()
-    )
+    return with_outcomes(reached_stages(t.stages, start), t)
 
 
-def funnel_stages_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
-    """Applications reaching each stage per month and region, with accept and hire outcomes."""
-    reach = stage_reach(t, start)
+def funnel_counts(reach: DataFrame) -> DataFrame:
+    """Applications, accepts and hires per month, region and stage, from the tuples of ``stage_reach``."""
     accepted = F.col("has_accept_flag") == 1
     hired = F.col("is_hired_flag") == 1
     return reach.groupBy("month_start", "region", "stage_order", "stage_name_clean").agg(
@@ -227,6 +216,11 @@ def funnel_stages_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> Dat
     )
 
 
+def funnel_stages_region(t: CleanTables, start: _dt.date = DEFAULT_START) -> DataFrame:
+    """Applications reaching each stage per month and region, with accept and hire outcomes."""
+    return funnel_counts(stage_reach(t, start))
+
+
 def open_requisition_priority(
     t: CleanTables, start: _dt.date = DEFAULT_START, as_of: _dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hrlens.functions.vocab import UNKNOWN_STAGE_ORDER
 from hrlens.plans.clean import CleanTables, clean_applications, clean_employee_events, clean_stage_events
 from hrlens.plans.employment import trusted
-from hrlens.plans.recruiting import DEFAULT_START, applications_with_region
+from hrlens.plans.recruiting import DEFAULT_START, funnel_counts, reached_stages, with_outcomes
 from hrlens.sources.extracts import extract_path
 from hrlens.sources.store import TableStore
 
@@ -195,58 +195,20 @@ def stream_funnel_stage_reach(
     tables: CleanTables,
     store: TableStore,
     name: str,
+    reached_path: str,
     checkpoint: str,
     start: _dt.date = DEFAULT_START,
 ) -> DataFrame:
     """The funnel-stage dataset kept current as stage events arrive.
 
-    Stage events (the stream) join applications with their region (a table,
-    re-read each micro-batch); distinct (stage tuple, application) and
-    (stage tuple, application, outcome flags) records are maintained with one
-    dedup state, so late and repeated events update exactly the months they
-    belong to.
+    The stream adds each stage that an application newly reached to
+    ``reached_path``; repeated and re-sent events add nothing. Applications are
+    read once after it, not in every batch. An event that came before its
+    application counts from the next run after the application has arrived.
     """
     use_scalable_state(feed.sparkSession)
-    stages = clean_stage_events(feed).where(
-        F.col("stage_month").isNotNull()
-        & (F.col("stage_month") >= F.lit(start))
-        & F.col("stage_name_clean").isNotNull()
-        & F.col("candidate_app_id").isNotNull()
-    )
-    apps = applications_with_region(tables).select("candidate_app_id", "region", "has_accept_flag", "is_hired_flag")
-    joined = stages.join(apps, "candidate_app_id", "inner").select(
-        F.col("stage_month").alias("month_start"),
-        "region",
-        "stage_order",
-        "stage_name_clean",
-        "candidate_app_id",
-        "has_accept_flag",
-        "is_hired_flag",
-    )
-    group = ["month_start", "region", "stage_order", "stage_name_clean"]
-    records = joined.select(
-        *group,
-        F.explode(
-            F.array(
-                F.struct(F.lit("app").alias("kind"), "candidate_app_id", F.lit(None).cast("int").alias("a"), F.lit(None).cast("int").alias("h")),
-                F.struct(
-                    F.lit("tuple").alias("kind"),
-                    "candidate_app_id",
-                    F.col("has_accept_flag").alias("a"),
-                    F.col("is_hired_flag").alias("h"),
-                ),
-            )
-        ).alias("r"),
-    ).select(*group, "r.*")
-    counts = (
-        records.dropDuplicates([*group, "kind", "candidate_app_id", "a", "h"])
-        .groupBy(*group)
-        .agg(
-            F.count_if(F.col("kind") == "app").alias("candidate_apps"),
-            F.count_if((F.col("kind") == "tuple") & (F.col("a") == 1)).alias("accepts"),
-            F.count_if((F.col("kind") == "tuple") & (F.col("h") == 1)).alias("hires"),
-            F.count_if((F.col("kind") == "tuple") & (F.col("a") == 1) & (F.col("h") == 0)).alias("accepted_not_hired"),
-        )
-    )
-    _run(_complete(counts, store, name, checkpoint))
+    reached = reached_stages(clean_stage_events(feed), start)
+    _run(reached.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(reached_path))
+    stored = feed.sparkSession.read.schema(reached.schema).parquet(reached_path)
+    store.write(funnel_counts(with_outcomes(stored, tables)), name)
     return store.read(name)

@@ -8,9 +8,11 @@ import tempfile
 import pytest
 from compare import normalise
 from conftest import folder
+from helpers import tables_with
 from pyspark.sql import functions as F
 
 from hrlens import jobs
+from hrlens.plans.recruiting import applications_with_region
 from hrlens.sources.extracts import APPLICATIONS, EMPLOYEE_EVENTS, STAGE_EVENTS
 from hrlens.sources.store import TableStore
 from hrlens.streaming import feeds as S
@@ -104,12 +106,27 @@ def test_funnel_stage_reach(spark):
         spark,
         STAGE_EVENTS,
         files,
-        lambda feed, root: S.stream_funnel_stage_reach(feed, tables, store, "reach", f"{root}/ck"),
+        lambda feed, root: S.stream_funnel_stage_reach(feed, tables, store, "reach", f"{root}/reached", f"{root}/ck"),
     )
     expected = jobs.funnel_stages_region(spark, folder("sf0.01"))
     assert normalise(result.select(*expected.columns).collect()) == normalise(expected.collect())
 
 
+def test_stage_events_may_come_before_their_application(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    base = jobs.tables(spark, folder("sf0.01"))
+    app = base.raw(APPLICATIONS).join(applications_with_region(base).select("candidate_app_id"), "candidate_app_id", "left_semi").orderBy("candidate_app_id").limit(1)
+    # A made-up event of that application.
+    event = [("S1", app.first().candidate_app_id, "applied", "2024-01-02", None)]
+    schema = "stage_event_id string, candidate_app_id string, stage_name string, stage_date string, stage_status string"
+    spark.createDataFrame(event, schema).write.parquet(f"{root}/{STAGE_EVENTS}.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for applications, counted in ((app.limit(0), []), (app, [1]), (app, [1])):
+        tables = tables_with(base, **{APPLICATIONS: applications})
+        found = S.stream_funnel_stage_reach(S.read_feed(spark, root, STAGE_EVENTS), tables, store, "reach", f"{root}/reached", f"{root}/ck")
+        assert [row.candidate_apps for row in found.collect()] == counted
+
+
 @pytest.mark.parametrize("name", ["stream_employee_movements", "stream_stage_event_dedup"])
 def test_registered_streams_are_rerunnable(spark, name):
     first = getattr(jobs, name)(spark, folder("sf0.001")).collect()
