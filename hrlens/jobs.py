@@ -241,6 +241,10 @@ def rolling_attrition_12m(spark: SparkSession, folder: str) -> DataFrame:
     return I.rolling_attrition_12m(W.workforce_monthly_region(tables(spark, folder)))
 
 
+def trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return I.trend_breaks(W.workforce_monthly_region(tables(spark, folder)))
+
+
 def internal_mobility_flows(spark: SparkSession, folder: str) -> DataFrame:
     return P.internal_mobility_flows(tables(spark, folder))
 
