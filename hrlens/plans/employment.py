@@ -161,7 +161,9 @@ def leaving_risk_factors(cases: DataFrame) -> DataFrame:
             F.struct(F.lit(1.0).alias("label"), F.col("exits").cast("double").alias("weight")),
             F.struct(F.lit(0.0).alias("label"), (F.col("cases") - F.col("exits")).cast("double").alias("weight")),
         )
-        rows = cases.select(*RISK_FACTORS, F.explode(outcomes).alias("o")).select(*RISK_FACTORS, "o.*").where("weight > 0")
+        # The encoder refuses blank values, so each is marked while it is learned from.
+        marked = [F.concat(F.lit("="), c).alias(c) for c in RISK_FACTORS]
+        rows = cases.select(*marked, F.explode(outcomes).alias("o")).select(*RISK_FACTORS, "o.*").where("weight > 0")
         numbers, flags = [f"{c}_number" for c in RISK_FACTORS], [f"{c}_flags" for c in RISK_FACTORS]
         # The learner averages over cases, so the penalty is divided by their number.
         learner = LogisticRegression(weightCol="weight", regParam=1 / total, standardization=False, tol=1e-14, maxIter=1000)
@@ -172,7 +174,7 @@ def leaving_risk_factors(cases: DataFrame) -> DataFrame:
             learner,
         ]
         model = Pipeline(stages=stages).fit(rows)
-        values = [(factor, value) for factor, own in zip(RISK_FACTORS, model.stages[0].labelsArray, strict=True) for value in own]
+        values = [(factor, value.removeprefix("=")) for factor, own in zip(RISK_FACTORS, model.stages[0].labelsArray, strict=True) for value in own]
         effects = [(*named, float(effect)) for named, effect in zip(values, model.stages[-1].coefficients, strict=True)]
     fitted = spark.createDataFrame(effects, "factor string, value string, effect double")
     each = F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in RISK_FACTORS]))

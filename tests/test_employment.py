@@ -130,6 +130,14 @@ def test_risk_factors_maximise_the_penalised_likelihood(spark):
     assert E.leaving_risk_factors(cases.withColumn("exits", F.lit(0))).count() == 0
 
 
+def test_a_blank_label_is_a_value_of_its_risk_factor(spark):
+    rows = [("0-6 months", level, "NA", "1", "no", 10, exits) for level, exits in (("", 4), ("L1", 1), ("=L1", 2))]
+    cases = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in E.RISK_FACTORS) + ", cases bigint, exits bigint")
+    levels = {r.value: r for r in E.leaving_risk_factors(cases).collect() if r.factor == "job_level"}
+    assert {value: (r.cases, r.exits) for value, r in levels.items()} == {"": (10, 4), "L1": (10, 1), "=L1": (10, 2)}
+    assert levels[""].odds_ratio > levels["=L1"].odds_ratio > levels["L1"].odds_ratio
+
+
 def test_a_leaver_counts_in_the_month_before(spark, base):
     rows = [month("E1", "2024-01-01", "1", fte="0.5"), month("E1", "2024-02-01", "1"), {**month("E1", "2024-03-01", "1"), "employment_status": "Terminated"}, month("E2", "2024-03-01", "1")]
     cases = E.leaving_cases(tables_with(base, fct_employee_snapshot_monthly=snapshot_rows(spark, rows))).collect()
