@@ -4,7 +4,9 @@ Every node keeps a pointer to an ancestor. Each round replaces it with that
 ancestor's own pointer, which doubles the distance, so the rounds grow with the
 logarithm of the longest chain. A round holds one row per node; pairs of a node
 and its ancestors are never listed. Each round is written to the shared
-checkpoint folder, so a lost executor costs a part of one round.
+checkpoint folder, so a lost executor costs a part of one round. The joins merge
+sorted rows: both sides hold a row per node, so neither may pass through the driver
+as a broadcast would, however small its files are.
 """
 
 from __future__ import annotations
@@ -48,11 +50,11 @@ def hierarchy(links: DataFrame) -> DataFrame:
         further = nodes.select(
             F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("lowest").alias("other")
         )
-        moved = climbing.join(further, "up").select(
+        moved = climbing.join(further.hint("merge"), "up").select(
             "node", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), "below", F.least("lowest", "other").alias("lowest")
         )
         gained = climbing.groupBy(F.col("up").alias("node")).agg(F.sum(F.col("below") + 1).alias("gained"))
-        nodes = moved.unionByName(nodes.where(F.col("steps") < reach)).join(gained, "node", "left")
+        nodes = moved.unionByName(nodes.where(F.col("steps") < reach)).join(gained.hint("merge"), "node", "left")
         nodes = settle(nodes.select("node", "up", "steps", (F.col("below") + F.coalesce("gained", F.lit(0))).alias("below"), "lowest"))
         reach *= 2
 
@@ -61,9 +63,10 @@ def _with_loops(nodes: DataFrame, reach: int) -> DataFrame:
     """The result when some chains never end; after ``reach`` links their pointers stand on the loops."""
     looped = F.col("steps") == reach
     endless = nodes.where(looped)
-    members = endless.select(F.col("up").alias("node")).distinct().join(nodes.select("node", F.col("lowest").alias("loop")), "node")
-    sizes = endless.join(members.withColumnRenamed("node", "up"), "up").groupBy("loop").agg((F.count(F.lit(1)) - 1).alias("around"))
-    return nodes.join(members.join(sizes, "loop").select("node", "around"), "node", "left").select(
+    members = endless.select(F.col("up").alias("node")).distinct().join(nodes.select("node", F.col("lowest").alias("loop")).hint("merge"), "node")
+    sizes = endless.join(members.withColumnRenamed("node", "up").hint("merge"), "up").groupBy("loop").agg((F.count(F.lit(1)) - 1).alias("around"))
+    around = members.join(sizes.hint("merge"), "loop").select("node", "around")
+    return nodes.join(around.hint("merge"), "node", "left").select(
         "node",
         F.when(~looped, F.col("up")).alias("top"),
         F.when(~looped, F.col("steps")).alias("depth"),

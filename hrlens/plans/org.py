@@ -3,6 +3,7 @@
 The structure is taken from the active employees of the latest snapshot
 month; each employee's manager is the smallest non-null manager id among its
 rows, and a link counts only when that manager is itself active that month.
+Joins of employees merge sorted rows, so no list of employees passes through the driver.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def manager_links(t: CleanTables) -> DataFrame:
     links = active.groupBy("employee_id").agg(F.min("manager_id").alias("manager_id"))
     present = links.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("manager_present"))
     return settle(
-        links.join(present, "manager_id", "left").select(
+        links.join(present.hint("merge"), "manager_id", "left").select(
             "employee_id", "manager_id", F.when(F.col("manager_present"), F.col("manager_id")).alias("parent")
         )
     )
@@ -55,6 +56,6 @@ def org_subtree_headcount(t: CleanTables) -> DataFrame:
     """Direct and total (direct plus indirect) reports of every active employee."""
     links = manager_links(t)
     direct = links.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("employee_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
-    return _standing(links).join(direct, "employee_id", "left").select(
+    return _standing(links).join(direct.hint("merge"), "employee_id", "left").select(
         "employee_id", F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"), F.col("below").alias("total_reports")
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from conftest import folder
 from helpers import snapshot_rows, tables_with
+from test_plans import plan_of
 
 from hrlens import jobs
+from hrlens.operators import graph
 from hrlens.operators.graph import hierarchy
 from hrlens.plans.org import org_subtree_headcount, reporting_chain_depth
 
@@ -89,3 +91,12 @@ def test_chain_depth_matches_walk_on_tables(spark):
     expected = brute_force(jobs.clean_employee_snapshots(spark, where).toPandas())
     got = {r.employee_id: (r.depth, r.top_manager_id, r.in_cycle) for r in jobs.reporting_chain_depth(spark, where).collect()}
     assert got == expected
+
+
+def test_no_list_of_employees_is_broadcast(spark, monkeypatch):
+    t = tables_with(jobs.tables(spark, folder("sf0.001")), fct_employee_snapshot_monthly=made_up_org(spark))
+    written = []
+    monkeypatch.setattr(graph, "settle", lambda df, settle=graph.settle: written.append(df) or settle(df))
+    plans = [plan_of(df) for df in (org_subtree_headcount(t), *written)]
+    assert sum("SortMergeJoin" in plan for plan in plans) > 3
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
