@@ -43,7 +43,7 @@ def _standing(links: DataFrame) -> DataFrame:
 def reporting_chain_depth(t: CleanTables) -> DataFrame:
     """Length of each active employee's management chain, its top, and loop detection."""
     links = manager_links(t)
-    return links.join(_standing(links), "employee_id").select(
+    return links.join(_standing(links).hint("merge"), "employee_id").select(
         "employee_id",
         "manager_id",
         F.col("depth").cast("int").alias("depth"),

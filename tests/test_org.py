@@ -97,6 +97,6 @@ def test_no_list_of_employees_is_broadcast(spark, monkeypatch):
     t = tables_with(jobs.tables(spark, folder("sf0.001")), fct_employee_snapshot_monthly=made_up_org(spark))
     written = []
     monkeypatch.setattr(graph, "settle", lambda df, settle=graph.settle: written.append(df) or settle(df))
-    plans = [plan_of(df) for df in (org_subtree_headcount(t), *written)]
-    assert sum("SortMergeJoin" in plan for plan in plans) > 3
+    plans = [plan_of(df) for df in (org_subtree_headcount(t), reporting_chain_depth(t), *written)]
+    assert sum("SortMergeJoin" in plan for plan in plans) > 4
     assert not any("BroadcastHashJoin" in plan for plan in plans)
