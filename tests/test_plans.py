@@ -36,3 +36,9 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark):
     headcount = plan_of(jobs.workforce_monthly_region(spark, folder("sf0.001")))
     snapshot_scans = [line for line in headcount.splitlines() if "fct_employee_snapshot_monthly" in line and "ReadSchema" in line]
     assert snapshot_scans and all("base_salary_usd" not in line for line in snapshot_scans)
+
+
+@pytest.mark.parametrize("name", ["workforce_monthly_region"])
+def test_rows_of_large_joins_use_all_partitions(spark, name):
+    # Adaptive execution would merge them into few tasks, by their compressed size.
+    assert "REPARTITION_BY_NUM" in plan_of(getattr(jobs, name)(spark, folder("sf0.001")))
