@@ -38,7 +38,7 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark):
     assert snapshot_scans and all("base_salary_usd" not in line for line in snapshot_scans)
 
 
-@pytest.mark.parametrize("name", ["workforce_monthly_region", "period_workforce_summary", "trend_breaks", "rolling_attrition_12m"])
+@pytest.mark.parametrize("name", ["workforce_monthly_region", "period_workforce_summary", "trend_breaks", "rolling_attrition_12m", "funnel_stages_region"])
 def test_rows_of_large_joins_use_all_partitions(spark, name):
     # Adaptive execution would merge them into few tasks, by their compressed size.
     assert "REPARTITION_BY_NUM" in plan_of(getattr(jobs, name)(spark, folder("sf0.001")))
