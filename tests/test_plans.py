@@ -6,6 +6,7 @@ import pytest
 from conftest import folder
 
 from hrlens import jobs
+from hrlens.plans.models import employee_month_features
 
 DATASETS = [
     "workforce_monthly_region",
@@ -38,7 +39,12 @@ def test_dimensions_are_broadcast_and_scans_pruned(spark):
     assert snapshot_scans and all("base_salary_usd" not in line for line in snapshot_scans)
 
 
-@pytest.mark.parametrize("name", ["workforce_monthly_region", "period_workforce_summary", "trend_breaks", "rolling_attrition_12m", "funnel_stages_region"])
+@pytest.mark.parametrize("name", ["workforce_monthly_region", "funnel_stages_region", "period_workforce_summary", "trend_breaks", "rolling_attrition_12m"])
 def test_rows_of_large_joins_use_all_partitions(spark, name):
     # Adaptive execution would merge them into few tasks, by their compressed size.
     assert "REPARTITION_BY_NUM" in plan_of(getattr(jobs, name)(spark, folder("sf0.001")))
+
+
+def test_rows_of_the_attrition_model_use_all_partitions(spark):
+    plan = plan_of(employee_month_features(jobs.tables(spark, folder("sf0.001"))))
+    assert "REPARTITION_BY_NUM" in plan
