@@ -18,24 +18,52 @@ CHANGES_AREA = "changes"
 UNREADABLE_DATES = "quality/unreadable_dates"
 DATE_KINDS = ("iso", "date")
 DELIVERED = (*FACTS, APPROVALS)
+# Bits in one of Spark's bitmaps, and in all those that are sent to every task together.
+MAP_BITS = 32768
+MOST_BITS = 1 << 27
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct rows that ``after`` has more or fewer copies of, with the difference as ``copies_changed``.
+def probably_among(rows: DataFrame, hashes: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in ``hashes``, and a few others.
 
-    Two 64-bit hashes stand for a row while copies are compared, so only 16 bytes
-    of each row are shuffled, and whole rows only where something differs.
+    Every task gets one bit for each remainder of the hashes, at most 32 MB in all. So most of the
+    other rows are dropped where they are read, before a join would shuffle them.
     """
-    columns = after.columns
-    keyed = [df.select(*columns, row_fingerprint(after, 1).alias("hash_a"), row_fingerprint(after, 2).alias("hash_b")) for df in (before, after)]
-    signed = keyed[0].select("hash_a", "hash_b", F.lit(-1).alias("sign")).unionByName(keyed[1].select("hash_a", "hash_b", F.lit(1).alias("sign")))
-    differing = signed.groupBy("hash_a", "hash_b").agg(F.sum("sign").alias("copies_changed")).where("copies_changed <> 0")
-    differing = settle(differing)
-    found = [
-        rows.join(differing.where(side), ["hash_a", "hash_b"]).dropDuplicates(["hash_a", "hash_b"])
-        for rows, side in zip(keyed, ("copies_changed < 0", "copies_changed > 0"), strict=True)
-    ]
-    return found[0].unionByName(found[1]).select(*columns, "copies_changed")
+    bits = min(MOST_BITS, max(MAP_BITS, 8 * hashes.count()))
+    place = F.pmod(column, F.lit(bits))
+    maps = hashes.groupBy(F.bitmap_bucket_number(place).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
+    # An array is read in place, where a binary value would be copied for every row.
+    four_bytes = F.transform(F.sequence(F.lit(0), F.lit(MAP_BITS // 32 - 1)), lambda i: F.conv(F.hex(F.substring("bitmap", i * 4 + 1, F.lit(4))), 16, 10).cast("bigint"))
+    maps = F.broadcast(maps.select("map", four_bytes.alias("words")))
+    bit = F.bitmap_bit_position(place).cast("int")
+    # The bytes of a word start at its highest, the bits of a byte at its lowest.
+    place_in_word = 24 - F.floor(bit % 32 / 8) * 8 + bit % 8
+    marked = rows.withColumn("map", F.bitmap_bucket_number(place)).join(maps, "map")
+    return marked.where(F.getbit(F.get("words", F.floor(bit / 32).cast("int")), place_in_word.cast("int")) == 1).select(*rows.columns)
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The hashes of the distinct rows that ``after`` has more or fewer copies of, with the difference as ``copies_changed``.
+
+    Two 64-bit hashes stand for a row, so only 16 bytes of each row are shuffled.
+    """
+    signed = [_keyed(df, after).select("hash_a", "hash_b", F.lit(sign).alias("sign")) for df, sign in ((before, -1), (after, 1))]
+    differing = signed[0].unionByName(signed[1]).groupBy("hash_a", "hash_b").agg(F.sum("sign").alias("copies_changed"))
+    return settle(differing.where("copies_changed <> 0"))
+
+
+def _keyed(df: DataFrame, like: DataFrame) -> DataFrame:
+    return df.select(*like.columns, row_fingerprint(like, 1).alias("hash_a"), row_fingerprint(like, 2).alias("hash_b"))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, differing: DataFrame) -> DataFrame:
+    """The whole rows of ``row_differences``, with ``copies_changed``."""
+    found = []
+    for rows, side in ((before, "copies_changed < 0"), (after, "copies_changed > 0")):
+        own = differing.where(side)
+        near = probably_among(_keyed(rows, after), own, "hash_a")
+        found.append(near.join(own, ["hash_a", "hash_b"]).dropDuplicates(["hash_a", "hash_b"]))
+    return found[0].unionByName(found[1]).select(*after.columns, "copies_changed")
 
 
 def apply_delivery_changes(spark: SparkSession, read_raw, store: TableStore, names: tuple[str, ...] = DELIVERED) -> DataFrame:
@@ -50,14 +78,14 @@ def apply_delivery_changes(spark: SparkSession, read_raw, store: TableStore, nam
         after = read_raw(name)
         table = f"raw/{name}"
         before = store.read(table) if store.exists(table) else after.limit(0)
-        changes = settle(row_changes(before, after))
+        differing = row_differences(before, after)
         change = F.col("copies_changed")
-        added, removed = changes.agg(
+        added, removed = differing.agg(
             F.coalesce(F.sum(F.greatest(change, F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(-change, F.lit(0))), F.lit(0))
         ).first()
         rows_before = before.count()
         if added or removed or not store.exists(table):
-            store.write(changes, f"{CHANGES_AREA}/{name}")
+            store.write(changed_rows(before, after, differing), f"{CHANGES_AREA}/{name}")
             store.write(after, table)
         report.append((name, rows_before, rows_before + added - removed, added, removed))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint")

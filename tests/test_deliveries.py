@@ -42,6 +42,17 @@ def test_a_delivery_changes_only_what_differs(spark, store):
     assert tuple(D.apply_delivery_changes(spark, {"u": new}.__getitem__, store, ("u",)).first()) == ("u", 0, 6, 6, 0)
 
 
+def test_rows_without_changes_are_dropped_before_the_join(spark):
+    rows = spark.range(200_000).select("id", F.xxhash64("id").alias("hash"))
+    wanted = rows.where("id % 50 = 7").select("hash")
+    near = D.probably_among(rows, wanted, "hash")
+    assert near.columns == rows.columns
+    assert near.where("id % 50 = 7").count() == 4_000
+    # With eight bits for each hash that is looked for, an eighth of the others may remain.
+    assert near.count() < 4_000 + 200_000 / 6
+    assert D.probably_among(rows, wanted.limit(0), "hash").isEmpty()
+
+
 def test_unreadable_deliveries_are_refused(spark, store):
     where = folder("odd")
     read = lambda name: read_extract(spark, where, name)
