@@ -36,11 +36,24 @@ def cells_of_frequent_traits(cases: DataFrame, traits: Sequence[str], least: int
     cells = settle(cases.groupBy(F.array_sort(F.array_compact(named)).alias("cell")).agg(*_sums()))
     single = cells.select(F.explode("cell").alias("trait"), *MEASURES).groupBy("trait").agg(*_sums())
     frequent = single.where(_events() >= least).select("trait", F.col("trait").alias("kept"))
-    held = cells.select("cell", *MEASURES, F.explode_outer("cell").alias("trait")).join(frequent, "trait", "left")
-    held = held.groupBy("cell", *MEASURES).agg(F.array_sort(F.collect_list("kept")).alias("traits"))
+    held = cells.withColumn("id", F.monotonically_increasing_id()).select("id", *MEASURES, F.explode_outer("cell").alias("trait")).join(frequent, "trait", "left")
+    held = held.groupBy("id", *MEASURES).agg(F.array_sort(F.collect_list("kept")).alias("traits"))
     return settle(held.groupBy("traits").agg(*_sums()))
 
 
+def with_numbers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``cells`` with numbers in place of traits, in the same order, and the ``trait`` of each ``number``.
+
+    The search repeats every cell for each of its combinations, and numbers take a
+    fraction of the room of names.
+    """
+    names = cells.select(F.explode("traits").alias("trait")).distinct().orderBy("trait")
+    names = settle(names.withColumn("number", F.monotonically_increasing_id()))
+    held = cells.withColumn("id", F.monotonically_increasing_id()).select("id", *MEASURES, F.explode_outer("traits").alias("trait")).join(names, "trait", "left")
+    held = held.groupBy("id", *MEASURES).agg(F.array_sort(F.collect_list("number")).alias("traits"))
+    return settle(held.drop("id")), names
+
+
 def frequent_combinations(cells: DataFrame, least: int) -> DataFrame:
     """Every ``combination`` of traits with at least ``least`` events, once for each cell that it holds for.
 
@@ -50,7 +63,8 @@ def frequent_combinations(cells: DataFrame, least: int) -> DataFrame:
     levels = []
     while True:
         enough = held.groupBy("combination").agg(F.sum(_events()).alias("events")).where(F.col("events") >= least)
-        held = settle(held.join(enough.select("combination"), "combination", "left_semi"))
+        # Once written, a short list is known to be short, and the cells stay where they are.
+        held = settle(held.join(settle(enough.select("combination")), "combination", "left_semi"))
         if held.isEmpty():
             break
         levels.append(held)
@@ -110,7 +124,8 @@ def explain_rise(cases: DataFrame, traits: Sequence[str], least: int = 10, chanc
     spark = cases.sparkSession
     cells = cells_of_frequent_traits(cases, traits, least)
     whole = cells.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES]).first().asDict()
-    held = frequent_combinations(cells, least)
+    numbered, names = with_numbers(cells)
+    held = frequent_combinations(numbered, least)
     sums = settle(_compared(held.groupBy("combination").agg(*_sums()), whole))
     tested = max(sums.count(), 1)
     enough = math.log(tested / chance)
@@ -123,8 +138,9 @@ def explain_rise(cases: DataFrame, traits: Sequence[str], least: int = 10, chanc
         if best is None:
             break
         excess = best.events_after - best.cases_after * best.events_before / best.cases_before
-        found.append((len(found) + 1, best.combination, *[best[m] for m in MEASURES], excess, tested * math.exp(-best.rise)))
-        explained = F.array(*[F.lit(trait) for trait in best.combination]).cast("array<string>")
+        traits = [r.trait for r in names.where(F.col("number").isin(best.combination)).orderBy("number").collect()]
+        found.append((len(found) + 1, traits, *[best[m] for m in MEASURES], excess, tested * math.exp(-best.rise)))
+        explained = F.array(*[F.lit(number) for number in best.combination]).cast("array<bigint>")
         held = held.where(F.size(F.array_except(explained, F.col("traits"))) > 0)
         whole = {m: whole[m] - best[m] for m in MEASURES}
     return spark.createDataFrame(found, RISES)

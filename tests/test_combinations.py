@@ -11,7 +11,7 @@ import pytest
 from conftest import folder
 
 from hrlens import jobs
-from hrlens.operators.combinations import MEASURES, cells_of_frequent_traits, explain_rise, frequent_combinations
+from hrlens.operators.combinations import MEASURES, cells_of_frequent_traits, explain_rise, frequent_combinations, with_numbers
 
 TRAITS = ("region", "level", "team", "shift")
 SCHEMA = ", ".join(f"{t} string" for t in TRAITS) + ", " + ", ".join(f"{m} bigint" for m in MEASURES)
@@ -46,6 +46,16 @@ def test_search_finds_every_frequent_combination(spark, least):
     assert {tuple(r[0]): tuple(r)[1:] for r in found} == sums_by_enumeration(rows, least)
 
 
+def test_numbers_stand_for_traits_in_the_same_order(spark):
+    cells = cells_of_frequent_traits(spark.createDataFrame(made_up_cases(), SCHEMA), TRAITS, 1)
+    numbered, names = with_numbers(cells)
+    assert numbered.schema["traits"].dataType.elementType.typeName() == "long"
+    named = {r.number: r.trait for r in names.collect()}
+    assert [named[number] for number in sorted(named)] == sorted(named.values())
+    back = sorted(([named[n] for n in r.traits], *[r[m] for m in MEASURES]) for r in numbered.collect())
+    assert back == sorted((r.traits, *[r[m] for m in MEASURES]) for r in cells.collect())
+
+
 def test_a_planted_cause_is_named_once(spark):
     rows = made_up_cases(lambda row: 8.0 if row[:2] == ("EMEA", "L2") else 1.0)
     found = explain_rise(spark.createDataFrame(rows, SCHEMA), TRAITS).collect()
