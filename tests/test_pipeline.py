@@ -125,6 +125,12 @@ def test_rows_without_one_clear_key_are_set_apart(spark):
     }
 
 
+def test_few_shared_keys_never_shuffle_the_rows(spark):
+    table = spark.range(1000).select(F.col("id").cast("string"), F.lit(1).alias("x")).union(spark.createDataFrame([("7", 2)], "id string, x int"))
+    plan = PL.judged_rows(table, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_deduplicated_tables_have_one_row_per_key(spark):
     store = fresh_store(spark)
     tables = jobs.tables(spark, folder("odd"))
