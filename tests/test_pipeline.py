@@ -131,6 +131,13 @@ def test_few_shared_keys_never_shuffle_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_checks_read_tables_that_were_cleaned_once(spark):
+    tables = jobs.tables_cleaned_once(spark, folder("sf0.001"))
+    assert all("settled-" in file for file in tables.applications.inputFiles())
+    assert tables.applications.inputFiles() == tables.table("clean_applications").inputFiles()
+    assert tables.applications.exceptAll(jobs.clean_applications(spark, folder("sf0.001"))).isEmpty()
+
+
 def test_deduplicated_tables_have_one_row_per_key(spark):
     store = fresh_store(spark)
     tables = jobs.tables(spark, folder("odd"))
