@@ -48,3 +48,10 @@ def test_rows_of_large_joins_use_all_partitions(spark, name):
 def test_rows_of_the_attrition_model_use_all_partitions(spark):
     plan = plan_of(employee_month_features(jobs.tables(spark, folder("sf0.001"))))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_raw_values_are_counted_before_they_are_parsed(spark):
+    plan = jobs.unmapped_value_report(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    parsing = [number for number, line in enumerate(lines) if "gettimestamp" in line]
+    assert parsing and all("Aggregate" in lines[number + 1] for number in parsing)
