@@ -55,3 +55,8 @@ def test_raw_values_are_counted_before_they_are_parsed(spark):
     lines = plan.splitlines()
     parsing = [number for number, line in enumerate(lines) if "gettimestamp" in line]
     assert parsing and all("Aggregate" in lines[number + 1] for number in parsing)
+
+
+def test_rows_of_headcount_segments_use_all_partitions(spark):
+    plan = plan_of(jobs.headcount_segments(spark, folder("sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
