@@ -60,3 +60,8 @@ def test_raw_values_are_counted_before_they_are_parsed(spark):
 def test_rows_of_headcount_segments_use_all_partitions(spark):
     plan = plan_of(jobs.headcount_segments(spark, folder("sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_applications_meet_their_requisitions_without_a_sort(spark):
+    joins = [line for line in plan_of(jobs.funnel_stages_region(spark, folder("sf0.001"))).splitlines() if "Join" in line and "req_id" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
