@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hrlens.functions.parsing import iso_date
@@ -281,19 +281,22 @@ def build_deduplicated_layer(spark: SparkSession, tables: CleanTables, store: Ta
     """Stores every clean fact table with one row per key, and apart from it the rows that can't be trusted."""
     found = []
     for name, keys in FACT_KEYS.items():
-        rows = settle(judged_rows(tables.table(name), keys))
-        kept = rows.where(F.col("reason").isNull()).drop("copies", "reason")
-        store.write(kept, f"{DEDUPLICATED_AREA}/{name}")
+        rows = judged_rows(tables.table(name), keys)
+        # Everything is counted while the kept rows are written.
+        counts = Observation()
+        counted = rows.observe(
+            counts,
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_rows"),
+            F.count_if(F.col("reason") == "missing key").alias("missing_key_rows"),
+            F.count_if(F.col("reason") == "conflicting rows").alias("conflicting_rows"),
+        )
+        kept = counted.where(F.col("reason").isNull()).drop("copies", "reason")
+        rows_kept = store.write(kept, f"{DEDUPLICATED_AREA}/{name}")
         untrusted = rows.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(name))
         store.write(untrusted.drop("copies"), f"{QUARANTINE_AREA}/{name}")
-        counts = rows.agg(
-            F.coalesce(F.sum("copies"), F.lit(0)),
-            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
-            F.count_if(F.col("reason") == "missing key"),
-            F.count_if(F.col("reason") == "conflicting rows"),
-            F.count_if(F.col("reason").isNull()),
-        )
-        found.append((name, *counts.first()))
+        seen = counts.get
+        found.append((name, seen["rows_read"], seen["repeated_rows"], seen["missing_key_rows"], seen["conflicting_rows"], rows_kept))
     return _result(
         spark,
         found,

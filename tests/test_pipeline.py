@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hrlens import jobs
 from hrlens.plans import pipeline as PL
 from hrlens.plans import workforce
+from hrlens.session import settle
 from hrlens.sources.extracts import SNAPSHOTS, read_extract
 from hrlens.sources.store import TableStore
 
@@ -149,6 +150,21 @@ def test_deduplicated_tables_have_one_row_per_key(spark):
         assert store.read(f"quarantine/{row.table_name}").count() == row.missing_key_rows + row.conflicting_rows
 
 
+def test_deduplicated_tables_of_odd_rows(spark, monkeypatch):
+    store = fresh_store(spark)
+    settled = []
+    monkeypatch.setattr(PL, "FACT_KEYS", {"clean_requisitions": ["req_id"], "clean_stage_events": ["stage_event_id"]})
+    monkeypatch.setattr(PL, "settle", lambda df: settled.append(df.columns) or settle(df))
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), ("b", 2), ("", 3), (None, 3), (None, 3), ("c", None)], "req_id string, x int")
+    clean = {"clean_requisitions": rows, "clean_stage_events": rows.withColumnRenamed("req_id", "stage_event_id").limit(0)}
+    found = PL.build_deduplicated_layer(spark, PL.CleanTables.from_clean(clean.__getitem__), store).collect()
+    assert [tuple(row) for row in found] == [("clean_requisitions", 9, 3, 2, 2, 2), ("clean_stage_events", 0, 0, 0, 0, 0)]
+    assert {tuple(row) for row in store.read("deduplicated/clean_requisitions").collect()} == {("a", 1), ("c", None)}
+    assert store.read("quarantine/clean_requisitions").count() == 4
+    # Whole rows are written once before they are stored.
+    assert sum("x" in columns for columns in settled) == 2
+
+
 def test_csv_values_survive_exactly(spark):
     # Made-up locations with everything that CSV can get wrong.
     rows = [(1, ' pad, "quoted" ', "line\nbreak", "", "NULL", "NA"), (2, None, "\r\n", "Zürich 🏔", '""', " "), (2, None, "\r\n", "Zürich 🏔", '""', " ")]
