@@ -23,13 +23,14 @@ MAP_BITS = 32768
 MOST_BITS = 1 << 27
 
 
-def probably_among(rows: DataFrame, hashes: DataFrame, column: str) -> DataFrame:
+def probably_among(rows: DataFrame, hashes: DataFrame, column: str, number: int | None = None) -> DataFrame:
     """The ``rows`` whose ``column`` is in ``hashes``, and a few others.
 
     Every task gets one bit for each remainder of the hashes, at most 32 MB in all. So most of the
-    other rows are dropped where they are read, before a join would shuffle them.
+    other rows are dropped where they are read, before a join would shuffle them. The hashes are
+    counted first, unless their ``number`` is given.
     """
-    bits = min(MOST_BITS, max(MAP_BITS, 8 * hashes.count()))
+    bits = min(MOST_BITS, max(MAP_BITS, 8 * (hashes.count() if number is None else number)))
     place = F.pmod(column, F.lit(bits))
     maps = hashes.groupBy(F.bitmap_bucket_number(place).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
     # An array is read in place, where a binary value would be copied for every row.
@@ -56,12 +57,12 @@ def _keyed(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*like.columns, row_fingerprint(like, 1).alias("hash_a"), row_fingerprint(like, 2).alias("hash_b"))
 
 
-def changed_rows(before: DataFrame, after: DataFrame, differing: DataFrame) -> DataFrame:
-    """The whole rows of ``row_differences``, with ``copies_changed``."""
+def changed_rows(before: DataFrame, after: DataFrame, differing: DataFrame, fewer: int, more: int) -> DataFrame:
+    """The whole rows of ``row_differences``, with ``copies_changed``. ``fewer`` and ``more`` are the numbers of hashes with fewer and with more copies."""
     found = []
-    for rows, side in ((before, "copies_changed < 0"), (after, "copies_changed > 0")):
+    for rows, side, number in ((before, "copies_changed < 0", fewer), (after, "copies_changed > 0", more)):
         own = differing.where(side)
-        near = probably_among(_keyed(rows, after), own, "hash_a")
+        near = probably_among(_keyed(rows, after), own, "hash_a", number)
         found.append(near.join(own, ["hash_a", "hash_b"]).dropDuplicates(["hash_a", "hash_b"]))
     return found[0].unionByName(found[1]).select(*after.columns, "copies_changed")
 
@@ -77,17 +78,23 @@ def apply_delivery_changes(spark: SparkSession, read_raw, store: TableStore, nam
     for name in names:
         after = read_raw(name)
         table = f"raw/{name}"
-        before = store.read(table) if store.exists(table) else after.limit(0)
+        stored = store.exists(table)
+        before = store.read(table) if stored else after.limit(0)
         differing = row_differences(before, after)
         change = F.col("copies_changed")
-        added, removed = differing.agg(
-            F.coalesce(F.sum(F.greatest(change, F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(-change, F.lit(0))), F.lit(0))
+        added, removed, more, fewer = differing.agg(
+            F.coalesce(F.sum(F.greatest(change, F.lit(0))), F.lit(0)),
+            F.coalesce(F.sum(F.greatest(-change, F.lit(0))), F.lit(0)),
+            F.count_if(change > 0),
+            F.count_if(change < 0),
         ).first()
-        rows_before = before.count()
-        if added or removed or not store.exists(table):
-            store.write(changed_rows(before, after, differing), f"{CHANGES_AREA}/{name}")
-            store.write(after, table)
-        report.append((name, rows_before, rows_before + added - removed, added, removed))
+        if added or removed or not stored:
+            store.write(changed_rows(before, after, differing, fewer, more), f"{CHANGES_AREA}/{name}")
+            # Writing counts the rows, so the earlier table needn't be read for their number.
+            rows_after = store.write(after, table)
+        else:
+            rows_after = before.count()
+        report.append((name, rows_after - added + removed, rows_after, added, removed))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint")
 
 

@@ -42,6 +42,19 @@ def test_a_delivery_changes_only_what_differs(spark, store):
     assert tuple(D.apply_delivery_changes(spark, {"u": new}.__getitem__, store, ("u",)).first()) == ("u", 0, 6, 6, 0)
 
 
+def test_rows_of_a_changed_table_are_counted_as_they_are_written(spark, store, monkeypatch):
+    old = spark.createDataFrame([("a", None), ("b", "1"), (None, None)], "id string, x string")
+    new = old.unionByName(old.where("id = 'b'"))
+    store.write(old, "raw/t")
+    counted = []
+    count = type(old).count
+    monkeypatch.setattr(type(old), "count", lambda df: counted.append(df.columns) or count(df))
+    apply = lambda delivery: tuple(D.apply_delivery_changes(spark, {"t": delivery}.__getitem__, store, ("t",)).first())
+    assert apply(new) == ("t", 3, 4, 1, 0) and not counted
+    assert apply(new.limit(0)) == ("t", 4, 0, 0, 4) and not counted
+    assert apply(new.limit(0)) == ("t", 0, 0, 0, 0)
+
+
 def test_rows_without_changes_are_dropped_before_the_join(spark):
     rows = spark.range(200_000).select("id", F.xxhash64("id").alias("hash"))
     wanted = rows.where("id % 50 = 7").select("hash")
