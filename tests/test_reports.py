@@ -85,6 +85,17 @@ def test_duplicate_rows_survive_fingerprint_collisions(spark, monkeypatch):
     assert _department_counts(spark, t) == (10, 6, 4)
 
 
+def test_duplicate_rows_of_an_empty_extract(spark):
+    t = tables_with(jobs.tables(spark, folder("odd")), dim_department=_made_up_departments(spark).limit(0))
+    assert _department_counts(spark, t) == (0, 0, 0)
+
+
+def test_duplicate_rows_are_compared_in_one_more_read_of_each_extract(spark):
+    plan = checks.duplicate_extract_rows(jobs.tables(spark, folder("odd")))._jdf.queryExecution().optimizedPlan()
+    files = [scan for scan in plan.collectLeaves().mkString("\n").splitlines() if "department_name" in scan]
+    assert len(files) == 1
+
+
 def test_close_dates_that_can_be_read_are_recognised(spark):
     tables = jobs.tables(spark, folder("sf0.01"))
     listed = [r.raw_value for r in checks.unmapped_value_report(tables).where("column_name = 'closed_date'").collect()]
